@@ -1,0 +1,88 @@
+"""Per-order streaming state: the one piece of logic that runs in Python workers.
+
+Kept free of other package imports so it can be shipped to executors by value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+REVENUE = T.DecimalType(38, 5)
+
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("order_key", T.LongType()),
+        T.StructField("is_header", T.BooleanType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("ship_country", T.StringType()),
+        T.StructField("revenue", REVENUE),
+    ]
+)
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("has_header", T.BooleanType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("ship_country", T.StringType()),
+        T.StructField("revenue", T.StringType()),
+        T.StructField("n_revenue", T.LongType()),
+        T.StructField("n_lines", T.LongType()),
+    ]
+)
+
+DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("month", T.StringType()),
+        T.StructField("ship_country", T.StringType()),
+        T.StructField("revenue", REVENUE),
+        T.StructField("n_revenue", T.LongType()),
+        T.StructField("orders", T.LongType()),
+    ]
+)
+
+
+def _clean(value):
+    return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
+
+
+def track_order(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Fold one order's new events into its state; emit its contribution change."""
+    if state.exists:
+        has_header, month, country, rev, n_rev, n_lines = state.get
+        rev = Decimal(rev)
+    else:
+        has_header, month, country, rev, n_rev, n_lines = False, None, None, Decimal(0), 0, 0
+    was_paired = has_header and n_lines > 0
+    old_rev, old_n_rev = rev, n_rev
+    for pdf in batches:
+        heads = pdf[pdf["is_header"]]
+        if len(heads):
+            has_header = True
+            month = _clean(heads["month"].iloc[0])
+            country = _clean(heads["ship_country"].iloc[0])
+        body = pdf[~pdf["is_header"]]
+        n_lines += len(body)
+        values = [v for v in body["revenue"] if _clean(v) is not None]
+        n_rev += len(values)
+        rev += sum(values, Decimal(0))
+    state.update((has_header, month, country, str(rev), int(n_rev), int(n_lines)))
+    if not (has_header and n_lines > 0):
+        yield pd.DataFrame(columns=[f.name for f in DELTA_SCHEMA.fields])
+        return
+    if was_paired:
+        delta = (rev - old_rev, n_rev - old_n_rev, 0)
+    else:
+        delta = (rev, n_rev, 1)
+    yield pd.DataFrame(
+        [(month, country, delta[0], int(delta[1]), delta[2])],
+        columns=[f.name for f in DELTA_SCHEMA.fields],
+    )
+
+

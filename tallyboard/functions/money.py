@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 
 # Headroom for sums: 25 integer digits and the 5 decimals of a line revenue.
 SUM_TYPE = "decimal(30,5)"
-_ONE = F.lit(Decimal(1))
-_PER_MILLION = F.lit(Decimal("0.000001"))
+
+
+def _one() -> Column:
+    return F.lit(Decimal(1))
+
+
+def _per_million() -> Column:
+    return F.lit(Decimal("0.000001"))
 
 
 def line_revenue(unit_price: Column, quantity: Column, discount: Column) -> Column:
     """unit_price x quantity x (1 - discount), exact; NULL if any factor is NULL."""
-    return unit_price * quantity * (_ONE - discount)
+    return unit_price * quantity * (_one() - discount)
 
 
 def as_sum(total: Column) -> Column:
@@ -36,7 +42,7 @@ def round_half_up(value: Column, digits: int) -> Column:
 
 def millions(total: Column, digits: int) -> Column:
     """A revenue sum in millions, rounded half up to ``digits`` places, as DOUBLE."""
-    return F.round(as_sum(total) * _PER_MILLION, digits).cast("double")
+    return F.round(as_sum(total) * _per_million(), digits).cast("double")
 
 
 def ratio(total: Column, count: Column, digits: int) -> Column:

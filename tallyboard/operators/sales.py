@@ -202,11 +202,16 @@ def monthly_revenue_by_country(
             F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"),
         )
     )
-    return grid.join(cells, ["month", "ship_country"], "left").select(
-        month_key(F.col("month")).alias("month"),
-        "ship_country",
-        F.coalesce(millions(F.col("revenue"), 2), F.lit(0.0)).alias("revenue_m"),
-        F.coalesce(F.col("orders"), F.lit(0).cast("bigint")).alias("orders"),
+    # NULL country is a country of its own, so the grid matches cells null-safely.
+    g, c = grid.alias("g"), cells.alias("c")
+    on = (F.col("g.month") == F.col("c.month")) & F.col("g.ship_country").eqNullSafe(
+        F.col("c.ship_country")
+    )
+    return g.join(c, on, "left").select(
+        month_key(F.col("g.month")).alias("month"),
+        F.col("g.ship_country").alias("ship_country"),
+        F.coalesce(millions(F.col("c.revenue"), 2), F.lit(0.0)).alias("revenue_m"),
+        F.coalesce(F.col("c.orders"), F.lit(0).cast("bigint")).alias("orders"),
     )
 
 

@@ -3,7 +3,9 @@
 Fields are quoted when needed with embedded quotes doubled (RFC 4180 style), white
 space is never trimmed, NULL is written as an empty unquoted field and the empty
 string as "".  Reading back uses the same options plus multi-line records, so
-apostrophes, commas, quotes, line breaks and non-ASCII text survive.
+apostrophes, commas, quotes, line breaks and non-ASCII text survive.  On read, the
+NULL marker is a lone NUL character, so only an unquoted empty field is NULL and a
+quoted "" stays the empty string (a value that is exactly one NUL reads as NULL).
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType) ->
         spark.read.schema(schema)
         .options(**_OPTIONS)
         .option("multiLine", "true")
+        .option("nullValue", "\u0000")
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A base-10 integer: optional sign, then digits only (no spaces, no decimal point).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-
 def parse_key(text: Column, name: str = "key") -> Column:
     """Strictly parse a key text as a base-10 BIGINT, leading zeros ignored.
 
     NULL stays NULL.  Any other text that is not a base-10 integer within BIGINT range
     fails the job with an error naming the bad value, instead of silently dropping the
     line from every figure.
+
+    The check avoids a regular expression on this hot path: the ANSI cast accepts
+    only an optional sign and digits once surrounding white space (characters up to
+    U+0020) is trimmed, so requiring the first and last characters to be above U+0020
+    makes it exactly the strict integer syntax.
     """
     parsed = text.try_cast("bigint")
-    ok = text.rlike(INTEGER_TEXT) & parsed.isNotNull()
+    untrimmed = (F.substring(text, 1, 1) > F.lit(" ")) & (F.substring(text, -1, 1) > F.lit(" "))
+    ok = parsed.isNotNull() & untrimmed
     return F.when(text.isNull(), F.lit(None).cast("bigint")).when(ok, parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"{name} is not a base-10 integer: "), text)).cast(
             "bigint"

@@ -105,8 +105,9 @@ def monthly_revenue(
     first, last, pairs = _window_pairs(headers, details, as_of, months)
     by_month = pairs.groupBy("month").agg(F.sum("revenue").alias("revenue"))
     spine = month_spine(spark, first, last)
+    # At most ``months`` rows by construction, so broadcasting it is always safe.
     return (
-        spine.join(by_month, "month", "left")
+        spine.join(F.broadcast(by_month), "month", "left")
         .select(
             month_key(F.col("month")).alias("month"),
             month_label(F.col("month")).alias("label"),

@@ -434,24 +434,22 @@ def replay_deploy_log(
     of T after that deletion.  A deletion empties T; afterwards the first deploy
     creates a record and later ones update it.  Without a deletion, one stored record
     is updated by the deploys, none is created by the first deploy, and several make
-    every deploy a skipped conflict.  So the whole replay is a few keyed aggregations
-    - exact, independent of arrival order, and with no per-event loop or unbounded
-    per-title state.  A created record's id derives from its title and the request
-    that created it.
+    every deploy a skipped conflict.  So the whole replay is one aggregation per
+    title - exact, independent of arrival order, with map-side partial aggregates (a
+    title deployed far more often than others costs no more) and no per-event loop.
+
+    Events carry only their folder through the shuffles; the folder's payload
+    (description, resources, stripped component) is joined once, to the records
+    that change.  A created record's id derives from its title and the request that
+    created it.
     """
     payloads = folder_payloads(manifest_files, component_files)
     dep = (
         deploys(deploy_requests)
         .select("request_id", "folder", "branch")
-        .join(payloads, "folder")
+        .join(payloads.select("folder", F.col("title").alias("base")), "folder")
         .select(
-            "request_id",
-            variant_title(F.col("title"), F.col("branch")).alias("title"),
-            F.struct(
-                "description",
-                F.col("resources").cast(schemas.RESOURCES).alias("required_resources"),
-                "content",
-            ).alias("payload"),
+            "request_id", "folder", variant_title(F.col("base"), F.col("branch")).alias("title")
         )
     )
     deletions = (
@@ -459,46 +457,67 @@ def replay_deploy_log(
         .groupBy("branch")
         .agg(F.max("request_id").alias("del_id"))
     )
-    titles = registry.select("title").unionByName(dep.select("title")).distinct()
+    events = dep.select("title", "request_id", "folder", F.lit(False).alias("stored")).unionByName(
+        registry.select(
+            "title",
+            F.lit(None).cast("bigint").alias("request_id"),
+            F.lit(None).cast("string").alias("folder"),
+            F.lit(True).alias("stored"),
+        )
+    )
+    titles = events.select("title").distinct()
     last_del = (
         titles.select("title", F.explode(deletion_branches(F.col("title"))).alias("branch"))
         .join(deletions, "branch")
         .groupBy("title")
         .agg(F.max("del_id").alias("last_del"))
     )
-    after = (
-        dep.join(last_del, "title", "left")
-        .where(F.col("last_del").isNull() | (F.col("request_id") > F.col("last_del")))
+    live = F.col("request_id").isNotNull() & (
+        F.col("last_del").isNull() | (F.col("request_id") > F.col("last_del"))
+    )
+    plan = (
+        events.join(last_del, "title", "left")
         .groupBy("title")
         .agg(
-            F.min("request_id").alias("first_id"),
-            F.max_by("payload", "request_id").alias("payload"),
+            F.count_if("stored").alias("n0"),
+            F.max("last_del").alias("last_del"),
+            F.min(F.when(live, F.col("request_id"))).alias("first_id"),
+            F.max_by(F.when(live, F.col("folder")), F.when(live, F.col("request_id"))).alias(
+                "folder"
+            ),
         )
     )
-    held = registry.groupBy("title").agg(F.count(F.lit(1)).alias("n0"))
-    plan = (
-        after.join(last_del, "title", "left")
-        .join(held, "title", "left")
-        .withColumn("n0", F.coalesce("n0", F.lit(0).cast("bigint")))
-    )
-    # Titles whose stored records end up updated in place (exactly one, no deletion).
-    updates = plan.where(F.col("last_del").isNull() & (F.col("n0") == 1))
-    creates = plan.where(F.col("last_del").isNotNull() | (F.col("n0") == 0))
-    records = registry.select(*RECORD_COLUMNS)
-    untouched = records.join(last_del.select("title"), "title", "left_anti").join(
-        updates.select("title"), "title", "left_anti"
-    )
-    updated = records.select("id", "title").join(updates, "title").select(
-        "id", "title", "payload.*", F.lit(1).alias("api_version")
+    deployed = F.col("first_id").isNotNull()
+    # Stored records: removed after a deletion, updated when alone and deployed.
+    stored = (
+        registry.select(*RECORD_COLUMNS)
+        .join(plan, "title", "left")
+        .where(F.col("last_del").isNull())
+        .select(
+            *RECORD_COLUMNS,
+            F.when((F.col("n0") == 1) & deployed, F.col("folder")).alias("new_folder"),
+        )
     )
-    created = creates.select(
+    created = plan.where(deployed & (F.col("last_del").isNotNull() | (F.col("n0") == 0))).select(
         new_record_id(F.col("title"), F.col("first_id").cast("string")).alias("id"),
         "title",
-        "payload.*",
-        F.lit(1).alias("api_version"),
+        *[F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in RECORD_COLUMNS[2:]],
+        F.col("folder").alias("new_folder"),
     )
-    return (
-        untouched.select(*RECORD_COLUMNS)
-        .unionByName(updated.select(*RECORD_COLUMNS))
-        .unionByName(created.select(*RECORD_COLUMNS))
+    p = payloads.select(
+        F.col("folder").alias("new_folder"),
+        F.col("description").alias("new_description"),
+        F.col("resources").cast(schemas.RESOURCES).alias("new_resources"),
+        F.col("content").alias("new_content"),
+    )
+    changes = F.col("new_folder").isNotNull()
+    return stored.unionByName(created).join(p, "new_folder", "left").select(
+        "id",
+        "title",
+        F.when(changes, F.col("new_description")).otherwise(F.col("description")).alias("description"),
+        F.when(changes, F.col("new_content")).otherwise(F.col("content")).alias("content"),
+        F.when(changes, F.lit(1)).otherwise(F.col("api_version")).cast("int").alias("api_version"),
+        F.when(changes, F.col("new_resources"))
+        .otherwise(F.col("required_resources"))
+        .alias("required_resources"),
     )

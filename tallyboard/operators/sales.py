@@ -359,3 +359,42 @@ def monthly_orders_approx(
         )
         .orderBy("month")
     )
+
+
+def sales_kpis_by_employee(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Headline figures per employee who took the orders (NULL employee its own row):
+    revenue, orders with lines, average order value and ship countries, ranked by
+    revenue."""
+    orders = order_totals(headers, details, "employee_id", "ship_country")
+    agg = orders.groupBy("employee_id").agg(
+        F.sum("revenue").alias("total"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("ship_country").alias("countries"),
+    )
+    return agg.select(
+        "employee_id",
+        round_half_up(F.col("total"), 0).alias("revenue"),
+        "orders",
+        ratio(F.col("total"), F.col("orders"), 2).alias("avg_order_value"),
+        "countries",
+    ).orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("employee_id"))
+
+
+def shipping_delay_by_month(headers: DataFrame) -> DataFrame:
+    """Fulfilment per order month: orders, shipped and unshipped counts, and the
+    average whole calendar days from order to shipment (2 dp, half up; NULL when
+    nothing shipped).  Headers without an order date are left out."""
+    h = headers.where(F.col("order_date").isNotNull())
+    days = F.datediff(F.to_date("shipped_date"), F.to_date("order_date"))
+    agg = h.groupBy(trunc_month(F.col("order_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("shipped_date").alias("shipped"),
+        F.sum(days).alias("days"),
+    )
+    return agg.select(
+        month_key(F.col("month")).alias("month"),
+        "orders",
+        "shipped",
+        (F.col("orders") - F.col("shipped")).alias("unshipped"),
+        ratio(F.col("days"), F.col("shipped"), 2).alias("avg_days_to_ship"),
+    ).orderBy("month")

@@ -154,3 +154,13 @@ def country_spelling_variants(spark: SparkSession, location: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     t = SalesTables.at(spark, location)
     return quality.revenue_reconciliation(t.headers, t.details, t.products, t.categories)
+
+
+def sales_kpis_by_employee(spark: SparkSession, location: str) -> DataFrame:
+    t = SalesTables.at(spark, location)
+    return sales.sales_kpis_by_employee(t.headers, t.details)
+
+
+def shipping_delay_by_month(spark: SparkSession, location: str) -> DataFrame:
+    t = SalesTables.at(spark, location)
+    return sales.shipping_delay_by_month(t.headers)

@@ -6,6 +6,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_fallback: str | None = None
+
+
+def use_shared_dir(path: str) -> None:
+    """Name the shared folder for sessions started without ``spark.checkpoint.dir``
+    (the setting cannot be changed once a session runs).  The session setting, when
+    present, always wins."""
+    global _fallback
+    _fallback = path
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -14,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
     shared mount), so written snapshots and streaming checkpoints survive the loss of
     any single machine.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or _fallback
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"

@@ -145,3 +145,22 @@ def test_quality_reports(spark):
     assert recon == (2655000.0, 2255000.0, 2355000.0, 1, 1)
     padded = rows(quality.padded_line_keys(d))
     assert padded == [("order_id", "002", 2, 1)]
+
+
+def test_by_employee_and_shipping_delay(spark):
+    from tallyboard.sources import schemas
+    from decimal import Decimal
+
+    t = dt.datetime
+    hs = spark.createDataFrame(
+        [
+            (1, "C", 7, t(2024, 1, 30, 23), None, t(2024, 2, 2, 1), 1, Decimal("1"), "X", "DE", t(2024, 1, 1)),
+            (2, "C", 7, t(2024, 1, 2), None, None, 1, Decimal("1"), "X", "FR", t(2024, 1, 1)),
+            (3, "C", None, t(2024, 2, 1), None, t(2024, 2, 1, 5), 1, Decimal("1"), "X", "FR", t(2024, 1, 1)),
+            (4, "C", 8, None, None, None, 1, Decimal("1"), "X", "FR", t(2024, 1, 1)),
+        ],
+        schemas.ORDER_HEADERS,
+    )
+    d = details(spark, [("1", "1", 10, 1, 0), ("2", "1", 5, 1, 0), ("3", "1", 1, 1, 0)])
+    assert rows(sales.sales_kpis_by_employee(hs, d)) == [(7, 15.0, 2, 7.5, 2), (None, 1.0, 1, 1.0, 1)]
+    assert rows(sales.shipping_delay_by_month(hs)) == [("2024-01", 2, 1, 1, 3.0), ("2024-02", 1, 1, 0, 0.0)]

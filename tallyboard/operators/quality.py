@@ -182,7 +182,10 @@ def country_spelling_variants(headers: DataFrame) -> DataFrame:
         headers.where(F.col("ship_country").isNotNull())
         .groupBy("ship_country")
         .agg(F.count(F.lit(1)).alias("orders"))
-        .withColumn("normal", F.lower(F.regexp_replace("ship_country", r"^\s+|\s+$", "")))
+        # (?U): Unicode white space (e.g. no-break space) is trimmed too.
+        .withColumn(
+            "normal", F.lower(F.regexp_replace("ship_country", r"(?U)^\s+|\s+$", ""))
+        )
     )
     shared = (
         per_text.groupBy("normal")

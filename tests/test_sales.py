@@ -164,3 +164,22 @@ def test_by_employee_and_shipping_delay(spark):
     d = details(spark, [("1", "1", 10, 1, 0), ("2", "1", 5, 1, 0), ("3", "1", 1, 1, 0)])
     assert rows(sales.sales_kpis_by_employee(hs, d)) == [(7, 15.0, 2, 7.5, 2), (None, 1.0, 1, 1.0, 1)]
     assert rows(sales.shipping_delay_by_month(hs)) == [("2024-01", 2, 1, 1, 3.0), ("2024-02", 1, 1, 0, 0.0)]
+
+
+def test_country_spelling_variants(spark):
+    # Made-up country spellings: case, surrounding white space (incl. no-break
+    # space), accents, and an abbreviation that must not match.
+    h = headers(
+        spark,
+        [(i, None, c) for i, c in enumerate(
+            ["Germany", "germany", " Germany\t", "ÉIRE", "éire ", "USA", "United States", None]
+        )],
+    )
+    got = sorted(map(tuple, quality.country_spelling_variants(h).collect()))
+    assert got == [
+        ("Germany", "germany", 1),
+        ("germany", "germany", 1),
+        ("ÉIRE", "éire", 1),
+        ("éire ", "éire", 1),
+        (" Germany\t", "germany", 1),
+    ]

@@ -167,19 +167,18 @@ def test_by_employee_and_shipping_delay(spark):
 
 
 def test_country_spelling_variants(spark):
-    # Made-up country spellings: case, surrounding white space (incl. no-break
+    # Made-up country spellings: case, surrounding white space (incl. a no-break
     # space), accents, and an abbreviation that must not match.
-    h = headers(
-        spark,
-        [(i, None, c) for i, c in enumerate(
-            ["Germany", "germany", " Germany\t", "ÉIRE", "éire ", "USA", "United States", None]
-        )],
-    )
+    nbsp = "\u00a0"
+    texts = ["Germany", "germany", nbsp + " Germany\t", "ÉIRE", "éire ", "USA", "United States", None]
+    h = headers(spark, [(i, None, c) for i, c in enumerate(texts)])
     got = sorted(map(tuple, quality.country_spelling_variants(h).collect()))
-    assert got == [
-        ("Germany", "germany", 1),
-        ("germany", "germany", 1),
-        ("ÉIRE", "éire", 1),
-        ("éire ", "éire", 1),
-        (" Germany\t", "germany", 1),
-    ]
+    assert got == sorted(
+        [
+            ("Germany", "germany", 1),
+            ("germany", "germany", 1),
+            (nbsp + " Germany\t", "germany", 1),
+            ("ÉIRE", "éire", 1),
+            ("éire ", "éire", 1),
+        ]
+    )

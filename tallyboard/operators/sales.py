@@ -160,13 +160,18 @@ def revenue_by_category(
         products.select(F.col("product_id").alias("product_key"), "category_id"),
         "product_key",
     ).join(categories.select("category_id", "category_name"), "category_id")
-    return (
-        named.groupBy("category_name")
-        .agg(millions(F.sum("revenue"), 1).alias("revenue_m"))
-        .orderBy(F.desc_nulls_last("revenue_m"), F.asc("category_name"))
+    return revenue_by_category_from_sums(
+        named.groupBy("category_name").agg(F.sum("revenue").alias("revenue"))
     )
 
 
+def revenue_by_category_from_sums(sums: DataFrame) -> DataFrame:
+    """Exact revenue sums per category name -> millions (1 dp), ranked, ties by name."""
+    return sums.select(
+        "category_name", millions(F.col("revenue"), 1).alias("revenue_m")
+    ).orderBy(F.desc_nulls_last("revenue_m"), F.asc("category_name"))
+
+
 def revenue_by_country(headers: DataFrame, details: DataFrame) -> DataFrame:
     """Headline figures per ship country (exact text, NULL its own row)."""
     orders = order_totals(headers, details, "ship_country")

@@ -3,11 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallyboard.functions.keys import parse_key
-from tallyboard.functions.money import line_revenue
-from tallyboard.operators import display, sales
+from tallyboard.operators import display, fact, sales
 from tallyboard.plans.sales_jobs import REPORT_AS_OF, SalesTables
 from tallyboard.session import new_output_path
 from tallyboard.sources.tables import DataAliases, sales_aliases
@@ -70,46 +66,11 @@ def render_sales_dashboard(
     return refresh_dashboard(spark, sales_aliases(location), out, as_of)
 
 
-def curated_lines(
-    headers: DataFrame, details: DataFrame, products: DataFrame, categories: DataFrame
-) -> DataFrame:
-    """One row per order line with parsed keys, its header's date and country, its
-    product's category name and its revenue.
-
-    Headers, products and categories are unique by key, so the left joins never
-    multiply lines.  The dimension joins are left to the planner: products and
-    categories are small and get broadcast by size; headers are joined by shuffle.
-    """
-    lines = details.select(
-        parse_key(F.col("order_id"), "order_id").alias("order_key"),
-        parse_key(F.col("product_id"), "product_id").alias("product_key"),
-        line_revenue(F.col("unit_price"), F.col("quantity"), F.col("discount"))
-        .cast("double")
-        .alias("revenue"),
-        "loaded_at",
-    )
-    h = headers.select(
-        F.col("order_id").alias("order_key"), "order_date", "ship_country"
-    )
-    p = products.select(F.col("product_id").alias("product_key"), "category_id")
-    c = categories.select("category_id", "category_name")
-    return (
-        lines.join(h, "order_key", "left")
-        .join(p, "product_key", "left")
-        .join(c, "category_id", "left")
-        .select(
-            "order_key", "product_key", "order_date", "ship_country",
-            "category_name", "revenue", "loaded_at",
-        )
-    )
-
-
 def sales_fact_table(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Build the curated fact table from the declared-schema inputs, write it, and
-    return it read back.  A key text that is not a base-10 integer fails the build."""
+    return its seven published columns read back.  A key text that is not a base-10
+    integer fails the build."""
     t = SalesTables.at(spark, location)
     out = out or new_output_path(spark, "sales_fact")
-    curated_lines(t.headers, t.details, t.products, t.categories).write.mode(
-        "errorifexists"
-    ).parquet(out)
-    return spark.read.parquet(out)
+    fact.write_fact_table(fact.curated_lines(t.headers, t.details, t.products, t.categories), out)
+    return fact.read_fact_table(spark, out).select(*fact.FACT_COLUMNS)

@@ -182,3 +182,34 @@ def test_country_spelling_variants(spark):
             ("éire ", "éire", 1),
         ]
     )
+
+
+def test_fact_table_gives_the_same_figures(spark, data_dir, scratch):
+    import os
+
+    from tallyboard.operators import fact
+    from tallyboard.sources.tables import read_table
+
+    loc = os.path.join(data_dir, "odd")
+    h, d = read_table(spark, loc, "order_headers"), read_table(spark, loc, "order_details")
+    p, c = read_table(spark, loc, "products"), read_table(spark, loc, "categories")
+    fact.write_fact_table(fact.curated_lines(h, d, p, c), f"{scratch}/fact")
+    f = fact.read_fact_table(spark, f"{scratch}/fact")
+    assert f.count() == d.count()
+    assert rows(fact.sales_kpis_from_fact(f)) == rows(sales.sales_kpis(h, d))
+    assert rows(fact.monthly_revenue_from_fact(spark, f, "2026-09-30")) == rows(
+        sales.monthly_revenue(spark, h, d, "2026-09-30")
+    )
+    assert rows(fact.revenue_by_category_from_fact(f)) == rows(sales.revenue_by_category(d, p, c))
+    window = fact.monthly_revenue_from_fact(spark, f, "2026-09-30")
+    assert "PartitionFilters: [isnotnull(order_month" in window._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fact_table_keeps_headers_with_null_date_and_country(spark):
+    from tallyboard.operators import fact
+
+    h = headers(spark, [(1, None, None), (2, dt.datetime(2024, 1, 1), "DE")])
+    d = details(spark, [("1", "10", 5, 1, 0), ("3", "10", 7, 1, 0), ("2", "10", 1, 1, 0)])
+    _, _, p, c = sales_fixture(spark)
+    f = fact.curated_lines(h, d, p, c)
+    assert rows(fact.sales_kpis_from_fact(f)) == rows(sales.sales_kpis(h, d)) == [(6.0, 2, 3.0, 1)]

@@ -217,3 +217,23 @@ def export_registry_csv(spark: SparkSession, location: str, out: str | None = No
     out = out or new_output_path(spark, "registry-csv")
     write_headerless_csv(reg.select(*LISTING_SCHEMA.fieldNames()), out)
     return read_headerless_csv(spark, out, LISTING_SCHEMA)
+
+
+RECORD_LISTING_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("api_version", T.IntegerType()),
+    ]
+)
+
+
+def sink_csv(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Export whole registry records, component source included (multi-line text with
+    quotes), as headerless CSV; return them read back."""
+    reg = RegistryTables(spark, location).registry
+    out = out or new_output_path(spark, "records-csv")
+    write_headerless_csv(reg.select(*RECORD_LISTING_SCHEMA.fieldNames()), out)
+    return read_headerless_csv(spark, out, RECORD_LISTING_SCHEMA)

@@ -7,7 +7,9 @@ its tables through that alias (see ``sources.tables.DataAliases``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyboard.functions.periods import month_spine_between, trunc_month
 from tallyboard.operators import quality, sales
 from tallyboard.sources.tables import DataAliases, sales_aliases
 
@@ -164,3 +166,13 @@ def sales_kpis_by_employee(spark: SparkSession, location: str) -> DataFrame:
 def shipping_delay_by_month(spark: SparkSession, location: str) -> DataFrame:
     t = SalesTables.at(spark, location)
     return sales.shipping_delay_by_month(t.headers)
+
+
+def month_spine(spark: SparkSession, location: str) -> DataFrame:
+    """Every calendar month from the earliest to the latest order month (DATE)."""
+    t = SalesTables.at(spark, location)
+    bounds = t.headers.agg(
+        trunc_month(F.min("order_date")).alias("first"),
+        trunc_month(F.max("order_date")).alias("last"),
+    )
+    return month_spine_between(bounds)

@@ -18,3 +18,27 @@ def read_whole_text(spark: SparkSession, path: str) -> DataFrame:
         .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
     )
+
+
+def read_dashboard_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file of a checked-out dashboards tree, read whole: (path, content,
+    modified_at) with ``path`` relative to ``root`` (e.g. 'boards/x/manifest.json'),
+    the same shape as the manifest and component file tables."""
+    base = root.rstrip("/")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    files = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(base, wholetext=True)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("value").alias("content"),
+            F.col("_metadata.file_modification_time").alias("ts"),
+        )
+    )
+    start = F.instr(F.col("file_path"), F.lit(base + "/")) + F.lit(len(base) + 1)
+    return files.select(
+        F.col("file_path").substr(start, F.lit(1 << 20)).alias("path"),
+        "content",
+        F.col("ts").cast("timestamp_ntz").alias("modified_at"),
+    )

@@ -7,7 +7,7 @@ categories) and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -67,8 +67,18 @@ def sales_kpis_as_loaded(headers: DataFrame, details: DataFrame, cutoff) -> Data
     )
 
 
-def sales_kpis_approx(headers: DataFrame, details: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Headline figures with a HyperLogLog++ order count.
+def approx_distinct(col, lg_k: int = 16) -> Column:
+    """Distinct count from a mergeable HyperLogLog sketch (Apache DataSketches).
+
+    With 2^16 buckets the relative standard error is about 0.4%, and the sketch
+    keeps exact hash lists while a group is small, so small groups are counted
+    exactly instead of suffering bucket collisions.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def sales_kpis_approx(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Headline figures with a sketch-based order count.
 
     Lines are joined to headers line by line and never grouped per order, so the only
     per-order work is the join; the distinct count is a mergeable sketch.  Revenue is
@@ -78,7 +88,7 @@ def sales_kpis_approx(headers: DataFrame, details: DataFrame, rsd: float = 0.01)
     pairs = paired_lines(headers, details, "ship_country")
     agg = pairs.agg(
         F.sum("revenue").alias("total"),
-        F.approx_count_distinct("order_id", rsd).alias("total_orders"),
+        approx_distinct(F.col("order_id")).alias("total_orders"),
         F.count_distinct("ship_country").alias("countries"),
     )
     return agg.select(
@@ -345,10 +355,9 @@ def late_revenue_by_month(headers: DataFrame, details: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
-def monthly_orders_approx(
-    headers: DataFrame, details: DataFrame, rsd: float = 0.01
-) -> DataFrame:
-    """Approximate distinct orders and ordering customers per month (HyperLogLog++).
+def monthly_orders_approx(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Approximate distinct orders and ordering customers per month (HyperLogLog
+    sketches, exact while a month is small).
 
     Headers are kept when some line refers to them (a semi join), so no per-order
     state is built; the per-month sketches merge map-side.
@@ -359,8 +368,8 @@ def monthly_orders_approx(
     return (
         paired.groupBy(month_key(trunc_month(F.col("order_date"))).alias("month"))
         .agg(
-            F.approx_count_distinct("order_id", rsd).alias("orders"),
-            F.approx_count_distinct("customer_code", rsd).alias("customers"),
+            approx_distinct(F.col("order_id")).alias("orders"),
+            approx_distinct(F.col("customer_code")).alias("customers"),
         )
         .orderBy("month")
     )

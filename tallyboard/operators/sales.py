@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tallyboard.functions.money import millions, ratio, round_half_up
 from tallyboard.functions.periods import (
@@ -22,6 +21,7 @@ from tallyboard.functions.periods import (
     trunc_month,
 )
 from tallyboard.operators.lines import order_totals, paired_lines, parsed_lines
+from tallyboard.operators.ranking import dense_rank_desc
 
 KPI_COLUMNS = ["total_revenue", "total_orders", "avg_order_value", "countries"]
 
@@ -296,8 +296,8 @@ def revenue_by_product(details: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units per product key on any line (known or not), with its share of
     all line revenue and a dense rank (NULL revenue last).
 
-    The rank runs over one row per product key; the product catalogue bounds that
-    input, so the single ordered window is small.
+    Unknown product ids keep growing with the data, so the rank is computed by a
+    distributed dense rank, not a single ordered window.
     """
     per_product = (
         parsed_lines(details, "quantity")
@@ -314,15 +314,14 @@ def revenue_by_product(details: DataFrame, products: DataFrame) -> DataFrame:
         "product_key",
         "left",
     )
-    rank = F.dense_rank().over(Window.orderBy(F.desc_nulls_last("revenue")))
-    return named.select(
+    return dense_rank_desc(named, "revenue").select(
         "product_key",
         "product_name",
         "n_lines",
         F.col("units").cast("bigint").alias("units"),
         F.col("revenue").cast("double").alias("revenue"),
         F.try_divide(F.col("revenue").cast("double"), total.cast("double")).alias("share"),
-        rank.cast("int").alias("rank"),
+        "rank",
     )
 
 

@@ -213,3 +213,21 @@ def test_fact_table_keeps_headers_with_null_date_and_country(spark):
     _, _, p, c = sales_fixture(spark)
     f = fact.curated_lines(h, d, p, c)
     assert rows(fact.sales_kpis_from_fact(f)) == rows(sales.sales_kpis(h, d)) == [(6.0, 2, 3.0, 1)]
+
+
+def test_distributed_dense_rank_matches_window(spark):
+    from pyspark.sql import Window
+
+    from tallyboard.operators.ranking import dense_rank_desc
+
+    # Made-up values with ties, NULLs and negatives spread over several ranges.
+    vals = [(i, None if i % 17 == 0 else float((i * 37) % 23 - 5)) for i in range(200)]
+    df = spark.createDataFrame(vals, "k int, v double").repartition(5)
+    got = sorted(map(tuple, dense_rank_desc(df, "v").select("k", "rank").collect()))
+    want = sorted(
+        map(
+            tuple,
+            df.select("k", F.dense_rank().over(Window.orderBy(F.desc_nulls_last("v"))).alias("r")).collect(),
+        )
+    )
+    assert got == want

@@ -32,24 +32,35 @@ def sales_kpis_stream(spark: SparkSession, location: str, base: str | None = Non
             stream_table(spark, location, "order_headers"),
             stream_table(spark, location, "order_details"),
             base,
+            publish=live_sales.kpis_from_totals,
         )
     )
-    return live_sales.kpis_from_totals(live_sales.latest_totals(spark, base))
+    latest = live_sales.latest_published(spark, base)
+    if latest is None:
+        latest = live_sales.kpis_from_totals(live_sales.latest_totals(spark, base))
+    return latest
 
 
 def monthly_revenue_stream(
     spark: SparkSession, location: str, as_of=REPORT_AS_OF, base: str | None = None
 ) -> DataFrame:
     base = base or new_output_path(spark, "live-sales")
+    def trend(totals: DataFrame) -> DataFrame:
+        return live_sales.monthly_from_totals(spark, totals, as_of)
+
     _run(
         live_sales.start_totals_stream(
             spark,
             stream_table(spark, location, "order_headers"),
             stream_table(spark, location, "order_details"),
             base,
+            publish=trend,
         )
     )
-    return live_sales.monthly_from_totals(spark, live_sales.latest_totals(spark, base), as_of)
+    latest = live_sales.latest_published(spark, base)
+    if latest is None:
+        latest = trend(live_sales.latest_totals(spark, base))
+    return latest.orderBy("month")
 
 
 def revenue_by_category_stream(

@@ -14,6 +14,8 @@ Revenue stays exact: decimals in the stream, Python ``Decimal`` in the state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,14 +88,23 @@ def merge_totals(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
 
 
 def start_totals_stream(
-    spark: SparkSession, headers: DataFrame, lines: DataFrame, base: str
+    spark: SparkSession,
+    headers: DataFrame,
+    lines: DataFrame,
+    base: str,
+    publish: Callable[[DataFrame], DataFrame] | None = None,
 ):
     """Run the per-order state over both streams until the available input is
-    consumed; totals snapshots go to ``<base>/totals``.  Returns the query."""
+    consumed; totals snapshots go to ``<base>/totals``.  When ``publish`` is given,
+    each batch also commits ``publish(totals)`` - the figure as it stands after that
+    batch - to ``<base>/published``.  Returns the query."""
     log = SnapshotLog(spark, f"{base}/totals")
+    published = SnapshotLog(spark, f"{base}/published")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log.commit(batch_id, merge_totals(log.previous(batch_id), batch))
+        if publish is not None:
+            published.commit(batch_id, publish(log.read(batch_id)))
 
     return (
         contribution_deltas(headers, lines)
@@ -104,6 +115,11 @@ def start_totals_stream(
     )
 
 
+def latest_published(spark: SparkSession, base: str) -> DataFrame | None:
+    """The figure committed by the last batch (None before the first batch)."""
+    return SnapshotLog(spark, f"{base}/published").latest()
+
+
 def latest_totals(spark: SparkSession, base: str) -> DataFrame:
     totals = SnapshotLog(spark, f"{base}/totals").latest()
     if totals is None:

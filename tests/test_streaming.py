@@ -108,3 +108,19 @@ def test_live_registry_out_of_order_equals_replay(spark, data_dir, scratch):
         read_table(spark, src, "component_files"),
     )
     assert rows(live) == rows(replay)
+
+
+def test_live_kpis_publish_a_row_per_batch(spark, data_dir, scratch):
+    from tallyboard.streaming.snapshots import SnapshotLog
+
+    src = os.path.join(data_dir, "sf0.001")
+    land = os.path.join(scratch, "in")
+    os.makedirs(land)
+    base = os.path.join(scratch, "job")
+    put(stage(src, "order_headers", land, 1))
+    put(stage(src, "order_details", land, 1))
+    stream_jobs.sales_kpis_stream(spark, land, base=base)
+    put(stage(src, "order_details", land, 1)[:0])
+    published = SnapshotLog(spark, f"{base}/published")
+    assert published.last_committed() is not None
+    assert published.latest().count() == 1

@@ -521,3 +521,34 @@ def replay_deploy_log(
         .otherwise(F.col("required_resources"))
         .alias("required_resources"),
     )
+
+
+def deploy_activity_by_month(deploy_requests: DataFrame) -> DataFrame:
+    """Per month of requested_at: deploy requests, of which main and preview
+    deploys, branch deletions, and distinct folders deployed."""
+    month = F.date_format(F.col("requested_at"), "yyyy-MM")
+    is_deploy = F.col("kind") == "deploy"
+    preview = is_deploy & (F.length("branch") > 0)
+    return (
+        deploy_requests.groupBy(month.alias("month"))
+        .agg(
+            F.count_if(is_deploy).alias("deploys"),
+            F.count_if(is_deploy & ~F.coalesce(preview, F.lit(False))).alias("main_deploys"),
+            F.count_if(F.coalesce(preview, F.lit(False))).alias("preview_deploys"),
+            F.count_if(F.col("kind") == "branch_deleted").alias("branch_deletions"),
+            F.count_distinct(F.when(is_deploy, F.col("folder"))).alias("folders"),
+        )
+        .orderBy("month")
+    )
+
+
+def registry_owner_inventory(registry: DataFrame) -> DataFrame:
+    """Per owner (NULL its own row): records, main and preview records, and the
+    latest update."""
+    preview = is_preview(F.col("title"))
+    return registry.groupBy("owner").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(~preview).alias("main_records"),
+        F.count_if(preview).alias("preview_records"),
+        F.max("updated_at").alias("last_updated_at"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.money import millions, ratio, round_half_up
+from tallyboard.functions.money import as_sum, millions, ratio, round_half_up
 from tallyboard.functions.periods import (
     in_months,
     month_key,
@@ -411,3 +411,23 @@ def shipping_delay_by_month(headers: DataFrame) -> DataFrame:
         (F.col("orders") - F.col("shipped")).alias("unshipped"),
         ratio(F.col("days"), F.col("shipped"), 2).alias("avg_days_to_ship"),
     ).orderBy("month")
+
+
+def freight_share_by_country(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Per ship country (exact text, NULL its own row), over orders with lines:
+    orders, freight (each order's freight once), net revenue and freight as a
+    percentage of revenue (2 dp, half up; NULL when revenue is NULL or 0)."""
+    orders = order_totals(headers, details, "ship_country", "freight")
+    agg = orders.groupBy("ship_country").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("freight").alias("freight"),
+        F.sum("revenue").alias("total"),
+    )
+    pct = F.try_divide(F.col("freight").cast("decimal(20,2)") * 100, as_sum(F.col("total")))
+    return agg.select(
+        "ship_country",
+        "orders",
+        F.col("freight").cast("double").alias("freight"),
+        round_half_up(F.col("total"), 0).alias("revenue"),
+        F.round(pct, 2).cast("double").alias("freight_pct"),
+    ).orderBy(F.desc_nulls_last("freight_pct"), F.asc_nulls_last("ship_country"))

@@ -237,3 +237,11 @@ def sink_csv(spark: SparkSession, location: str, out: str | None = None) -> Data
     out = out or new_output_path(spark, "records-csv")
     write_headerless_csv(reg.select(*RECORD_LISTING_SCHEMA.fieldNames()), out)
     return read_headerless_csv(spark, out, RECORD_LISTING_SCHEMA)
+
+
+def deploy_activity_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return R.deploy_activity_by_month(RegistryTables(spark, location).deploy_requests)
+
+
+def registry_owner_inventory(spark: SparkSession, location: str) -> DataFrame:
+    return R.registry_owner_inventory(RegistryTables(spark, location).registry)

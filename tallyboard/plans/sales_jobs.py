@@ -176,3 +176,8 @@ def month_spine(spark: SparkSession, location: str) -> DataFrame:
         trunc_month(F.max("order_date")).alias("last"),
     )
     return month_spine_between(bounds)
+
+
+def freight_share_by_country(spark: SparkSession, location: str) -> DataFrame:
+    t = SalesTables.at(spark, location)
+    return sales.freight_share_by_country(t.headers, t.details)

@@ -153,3 +153,21 @@ def test_approximate_counts_within_five_percent(spark, data_dir):
     for r in got:
         assert abs(r["orders"] - truth[r["month"]]["o"]) <= 0.05 * truth[r["month"]]["o"]
         assert abs(r["customers"] - truth[r["month"]]["c"]) <= 0.05 * truth[r["month"]]["c"]
+
+
+def test_deploy_activity_and_owner_inventory(spark):
+    log = events(
+        spark,
+        [
+            (1, "deploy", "a", None, "c", dt.datetime(2025, 1, 2)),
+            (2, "deploy", "a", "x", "c", dt.datetime(2025, 1, 3)),
+            (3, "deploy", "b", "", "c", dt.datetime(2025, 1, 4)),
+            (4, "branch_deleted", None, "x", None, dt.datetime(2025, 2, 1)),
+        ],
+    )
+    assert as_set(R.deploy_activity_by_month(log)) == [
+        ("2025-01", 3, 2, 1, 0, 2),
+        ("2025-02", 0, 0, 0, 1, 0),
+    ]
+    reg = registry(spark, [("1", "A"), ("2", "A:x (Preview)"), ("3", "B (Preview)")])
+    assert as_set(R.registry_owner_inventory(reg)) == [("o", 3, 2, 1, T0)]

@@ -231,3 +231,21 @@ def test_distributed_dense_rank_matches_window(spark):
         )
     )
     assert got == want
+
+
+def test_freight_counts_once_per_order(spark):
+    from decimal import Decimal
+
+    from tallyboard.sources import schemas
+
+    t = dt.datetime(2024, 1, 1)
+    hs = spark.createDataFrame(
+        [
+            (1, "C", 1, t, None, None, 1, Decimal("10.00"), "X", "DE", t),
+            (2, "C", 1, t, None, None, 1, Decimal("5.00"), "X", "DE", t),
+            (3, "C", 1, t, None, None, 1, Decimal("7.00"), "X", "FR", t),
+        ],
+        schemas.ORDER_HEADERS,
+    )
+    d = details(spark, [("1", "1", 100, 1, 0), ("1", "2", 200, 1, 0), ("2", "1", 300, 1, 0)])
+    assert rows(sales.freight_share_by_country(hs, d)) == [("DE", 2, 15.0, 600.0, 2.5)]

@@ -419,6 +419,26 @@ def folder_payloads(manifest_files: DataFrame, component_files: DataFrame) -> Da
     )
 
 
+def publishable_deploys(deploy_requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Deploy events of publishable folders with the title they publish under:
+    (request_id, folder, title)."""
+    return (
+        deploys(deploy_requests)
+        .select("request_id", "folder", "branch")
+        .join(payloads.select("folder", F.col("title").alias("base")), "folder")
+        .select(
+            "request_id", "folder", variant_title(F.col("base"), F.col("branch")).alias("title")
+        )
+    )
+
+
+def deletion_events(deploy_requests: DataFrame) -> DataFrame:
+    """Branch-deletion events with a usable branch: (request_id, branch)."""
+    return deploy_requests.where(
+        (F.col("kind") == "branch_deleted") & (F.length("branch") > 0)
+    ).select("request_id", "branch")
+
+
 def replay_deploy_log(
     registry: DataFrame,
     deploy_requests: DataFrame,
@@ -426,7 +446,22 @@ def replay_deploy_log(
     component_files: DataFrame,
 ) -> DataFrame:
     """The registry after applying every deploy and branch deletion one at a time in
-    request_id order.
+    request_id order (see ``replay_events``)."""
+    payloads = folder_payloads(manifest_files, component_files)
+    return replay_events(
+        registry,
+        publishable_deploys(deploy_requests, payloads),
+        deletion_events(deploy_requests),
+        payloads,
+    )
+
+
+def replay_events(
+    registry: DataFrame, dep: DataFrame, deletions: DataFrame, payloads: DataFrame
+) -> DataFrame:
+    """Apply publishable deploys ``dep`` (request_id, folder, title) and branch
+    deletions (request_id, branch) to ``registry``, one at a time in request_id
+    order, and return the resulting records.
 
     Applied in order, the events touching one title T leave a state that depends
     only on: how many records held T at the start, the last deletion that removes T
@@ -443,20 +478,7 @@ def replay_deploy_log(
     that change.  A created record's id derives from its title and the request that
     created it.
     """
-    payloads = folder_payloads(manifest_files, component_files)
-    dep = (
-        deploys(deploy_requests)
-        .select("request_id", "folder", "branch")
-        .join(payloads.select("folder", F.col("title").alias("base")), "folder")
-        .select(
-            "request_id", "folder", variant_title(F.col("base"), F.col("branch")).alias("title")
-        )
-    )
-    deletions = (
-        deploy_requests.where((F.col("kind") == "branch_deleted") & (F.length("branch") > 0))
-        .groupBy("branch")
-        .agg(F.max("request_id").alias("del_id"))
-    )
+    last_by_branch = deletions.groupBy("branch").agg(F.max("request_id").alias("del_id"))
     events = dep.select("title", "request_id", "folder", F.lit(False).alias("stored")).unionByName(
         registry.select(
             "title",
@@ -468,7 +490,7 @@ def replay_deploy_log(
     titles = events.select("title").distinct()
     last_del = (
         titles.select("title", F.explode(deletion_branches(F.col("title"))).alias("branch"))
-        .join(deletions, "branch")
+        .join(last_by_branch, "branch")
         .groupBy("title")
         .agg(F.max("del_id").alias("last_del"))
     )

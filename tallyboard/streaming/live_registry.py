@@ -1,18 +1,27 @@
 """Publishing dashboards continuously from the deploy-request stream.
 
-Each micro-batch lands its events into an event log (one folder per batch, rewritten
-on retry) and then replays the initial registry with every landed event
-(``operators.registry.replay_deploy_log``).  The replay is a function of the set of
-events, applied in request_id order, so events arriving out of order or a batch
-re-run after a restart give the same registry, and no event is ever applied twice.
-Each batch's registry is committed as a new snapshot.
+The folders' payloads (valid manifest and stripped component - the current files)
+are computed once and committed under ``<base>/payloads``; a restart reuses them.
+Each micro-batch then lands its events already resolved - publishable deploys with
+the title they publish under, and branch deletions - into per-batch folders
+(rewritten on retry), and replays the initial registry with every landed event
+(``operators.registry.replay_events``).  The replay is a function of the set of
+events, applied in request_id order, so events arriving out of order or a batch re-run
+after a restart give the same registry, and no event is ever applied twice.  Each
+batch's registry is committed as a new snapshot.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyboard.operators.registry import replay_deploy_log
+from tallyboard.operators.registry import (
+    deletion_events,
+    folder_payloads,
+    publishable_deploys,
+    replay_events,
+)
 from tallyboard.sources import schemas
 from tallyboard.streaming.snapshots import SnapshotLog
 
@@ -26,16 +35,28 @@ def start_registry_stream(
     base: str,
 ):
     log = SnapshotLog(spark, f"{base}/registry")
-    landed = f"{base}/events"
+    payload_log = SnapshotLog(spark, f"{base}/payloads")
+    if payload_log.last_committed() is None:
+        payload_log.commit(0, folder_payloads(manifest_files, component_files))
+    payloads = payload_log.latest()
+    deploys_dir, deletions_dir = f"{base}/deploys", f"{base}/deletions"
+
+    def landed(path: str, batch_id: int) -> DataFrame:
+        return spark.read.parquet(path).where(F.col("batch_id") <= batch_id).drop("batch_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
-        seen = (
-            spark.read.schema(schemas.DEPLOY_REQUESTS)
-            .parquet(landed)
-            .select(*schemas.DEPLOY_REQUESTS.fieldNames())
+        publishable_deploys(batch, payloads).write.mode("overwrite").parquet(
+            f"{deploys_dir}/batch_id={batch_id}"
+        )
+        deletion_events(batch).write.mode("overwrite").parquet(
+            f"{deletions_dir}/batch_id={batch_id}"
+        )
+        state = replay_events(
+            registry,
+            landed(deploys_dir, batch_id),
+            landed(deletions_dir, batch_id),
+            payloads,
         )
-        state = replay_deploy_log(registry, seen, manifest_files, component_files)
         log.commit(batch_id, state)
 
     return (

@@ -23,7 +23,6 @@ from tallyboard.functions.periods import (
 from tallyboard.operators.lines import order_totals, paired_lines, parsed_lines
 from tallyboard.operators.ranking import dense_rank_desc
 
-KPI_COLUMNS = ["total_revenue", "total_orders", "avg_order_value", "countries"]
 
 
 def kpis_from_orders(orders: DataFrame) -> DataFrame:

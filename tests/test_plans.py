@@ -8,7 +8,7 @@ import pytest
 
 from tallyboard.plans import dashboard, registry_jobs, sales_jobs
 
-WRITES = {"load_manifests", "publish_dashboards", "cleanup_preview_records",
+WRITES = {"load_manifests", "publish_dashboards", "cleanup_preview_records", "sink_csv",
           "registry_changes", "export_registry_csv", "render_sales_dashboard",
           "sales_fact_table"}
 

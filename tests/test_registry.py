@@ -261,3 +261,72 @@ def test_whole_text_files(spark, scratch):
     got = read_whole_text(spark, f"{scratch}/src").collect()
     assert [r["content"] for r in got] == ["one\r\ntwo\nno newline"]
     assert got[0]["path"].endswith("/src/a/a.tsx")
+
+
+def _python_publish(records, deploy_rows, payloads):
+    """One publish batch in plain Python: returns (records after, updated ids)."""
+    targets = {}
+    for ev in deploy_rows:
+        if ev["kind"] == "deploy":
+            targets.setdefault((ev["folder"], ev["branch"] or None), 0)
+    titled = []
+    for folder, branch in targets:
+        p = payloads.get(folder)
+        if p is not None:
+            titled.append((p["title"] + (f":{branch} (Preview)" if branch else ""), p))
+    by_title = {}
+    for title, p in titled:
+        by_title.setdefault(title, []).append(p)
+    out = [dict(r) for r in records]
+    updated = []
+    for title, ps in by_title.items():
+        held = [r for r in out if r["title"] == title]
+        if len(ps) > 1 or len(held) > 1:
+            continue
+        values = {
+            "title": title,
+            "description": ps[0]["description"],
+            "content": ps[0]["content"],
+            "api_version": 1,
+            "required_resources": ps[0]["resources"],
+        }
+        if held:
+            held[0].update(values)
+            updated.append(held[0]["id"])
+        else:
+            out.append({"id": None, **values})
+    return out, updated
+
+
+def test_publish_and_cycle_match_plain_python(spark, data_dir, scratch):
+    loc = os.path.join(data_dir, "odd")
+    reg = read_table(spark, loc, "registry")
+    log = read_table(spark, loc, "deploy_requests")
+    mf = read_table(spark, loc, "manifest_files")
+    cf = read_table(spark, loc, "component_files")
+    payloads = {r["folder"]: r.asDict() for r in R.folder_payloads(mf, cf).collect()}
+    before = [r.asDict() for r in reg.select(*schemas.REGISTRY_RECORD_COLUMNS).collect()]
+    rows = [r.asDict() for r in log.collect()]
+    want, updated = _python_publish(before, rows, payloads)
+
+    got = registry_jobs.publish_batch(reg, log, mf, cf, f"{scratch}/pub").collect()
+    assert sorted(map(_canon, got)) == sorted(map(_canon, want))
+    assert len({r["id"] for r in got}) == len(got)
+
+    deleted = {r["branch"] for r in rows if r["kind"] == "branch_deleted" and r["branch"]}
+    after = [
+        r for r in want if not any(r["title"].endswith(f":{b} (Preview)") for b in deleted)
+    ]
+    audit = registry_jobs.registry_changes(spark, loc, out=f"{scratch}/cycle").collect()
+    counts = {}
+    for r in audit:
+        counts[r["change"]] = counts.get(r["change"], 0) + 1
+    before_ids = {r["id"] for r in before}
+    after_known = {r["id"] for r in after if r["id"] is not None}
+    expect = {
+        "created": sum(1 for r in after if r["id"] is None),
+        "deleted": len(before_ids - after_known),
+        "updated": len(set(updated) & after_known),
+        "unchanged": len((before_ids & after_known) - set(updated)),
+    }
+    assert counts == {k: v for k, v in expect.items() if v}

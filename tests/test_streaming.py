@@ -124,3 +124,26 @@ def test_live_kpis_publish_a_row_per_batch(spark, data_dir, scratch):
     published = SnapshotLog(spark, f"{base}/published")
     assert published.last_committed() is not None
     assert published.latest().count() == 1
+
+
+def test_live_trend_takes_late_lines(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "sf0.001")
+    land = os.path.join(scratch, "in")
+    os.makedirs(land)
+    base = os.path.join(scratch, "job")
+    # Headers first, then lines in three batches in stored (load) order, so later
+    # batches add lines to months an earlier batch already showed.
+    put(stage(src, "order_headers", land, 1))
+    lines = stage(src, "order_details", land, 3)
+    shown = []
+    for part in lines:
+        put([part])
+        shown.append(rows(stream_jobs.monthly_revenue_stream(spark, land, as_of="2026-09-30", base=base)))
+    batch = sales.monthly_revenue(
+        spark,
+        read_table(spark, src, "order_headers"),
+        read_table(spark, src, "order_details"),
+        "2026-09-30",
+    )
+    assert shown[-1] == rows(batch)
+    assert shown[0] != shown[-1]

@@ -46,14 +46,21 @@ DELTA_SCHEMA = T.StructType(
 )
 
 
+_DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
+
+
 def _clean(value):
-    return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
+    return None if value is None or (isinstance(value, float) and value != value) else value
 
 
 def track_order(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Fold one order's new events into its state; emit its contribution change."""
+    """Fold one order's new events into its state; emit its contribution change.
+
+    Runs once per touched order and batch, so it works on plain arrays and Python
+    numbers rather than pandas operations.
+    """
     if state.exists:
         has_header, month, country, rev, n_rev, n_lines = state.get
         rev = Decimal(rev)
@@ -62,27 +69,26 @@ def track_order(
     was_paired = has_header and n_lines > 0
     old_rev, old_n_rev = rev, n_rev
     for pdf in batches:
-        heads = pdf[pdf["is_header"]]
-        if len(heads):
-            has_header = True
-            month = _clean(heads["month"].iloc[0])
-            country = _clean(heads["ship_country"].iloc[0])
-        body = pdf[~pdf["is_header"]]
-        n_lines += len(body)
-        values = [v for v in body["revenue"] if _clean(v) is not None]
-        n_rev += len(values)
-        rev += sum(values, Decimal(0))
+        is_header = pdf["is_header"].to_numpy(dtype=bool)
+        revenue = pdf["revenue"].to_numpy()
+        months = pdf["month"].to_numpy()
+        countries = pdf["ship_country"].to_numpy()
+        for i in range(len(is_header)):
+            if is_header[i]:
+                has_header = True
+                month = _clean(months[i])
+                country = _clean(countries[i])
+            else:
+                n_lines += 1
+                value = _clean(revenue[i])
+                if value is not None:
+                    n_rev += 1
+                    rev += value
     state.update((has_header, month, country, str(rev), int(n_rev), int(n_lines)))
     if not (has_header and n_lines > 0):
-        yield pd.DataFrame(columns=[f.name for f in DELTA_SCHEMA.fields])
         return
     if was_paired:
         delta = (rev - old_rev, n_rev - old_n_rev, 0)
     else:
         delta = (rev, n_rev, 1)
-    yield pd.DataFrame(
-        [(month, country, delta[0], int(delta[1]), delta[2])],
-        columns=[f.name for f in DELTA_SCHEMA.fields],
-    )
-
-
+    yield pd.DataFrame([(month, country, delta[0], int(delta[1]), delta[2])], columns=_DELTA_COLUMNS)

@@ -1,4 +1,4 @@
--- Revenue in millions for the twelve months up to 2026-09-30, empty months 0.
+-- Revenue in millions for the twelve months up to today, empty months 0.
 WITH lines AS (
   SELECT CAST(order_id AS BIGINT) AS order_key,
          CAST(product_id AS BIGINT) AS product_key,
@@ -8,8 +8,8 @@ WITH lines AS (
   FROM order_details
 ),
 bounds AS (
-  SELECT CAST(date_trunc('month', DATE '2026-09-30') - INTERVAL 11 MONTH AS DATE) AS first_month,
-         CAST(date_trunc('month', DATE '2026-09-30') AS DATE) AS last_month
+  SELECT CAST(date_trunc('month', current_date) - INTERVAL 11 MONTH AS DATE) AS first_month,
+         CAST(date_trunc('month', current_date) AS DATE) AS last_month
 ),
 months AS (
   SELECT CAST(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS DATE) AS month

@@ -13,9 +13,8 @@ from tallyboard.functions.periods import month_spine_between, trunc_month
 from tallyboard.operators import quality, sales
 from tallyboard.sources.tables import DataAliases, sales_aliases
 
-# Reporting date of the scheduled dashboard refresh: the last day of the order
-# history the share is known to cover.  Callers pass their own ``as_of``.
-REPORT_AS_OF = "2026-09-30"
+# Reporting date of the dashboard: None means today (the session's current date).
+REPORT_AS_OF = None
 
 
 class SalesTables:

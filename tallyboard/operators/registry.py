@@ -312,8 +312,8 @@ def registry_conflicts(targets: DataFrame) -> DataFrame:
 
 
 def apply_publish(registry: DataFrame, targets: DataFrame) -> DataFrame:
-    """The registry after the batch: updated records replaced in place, created ones
-    added, everything else untouched."""
+    """The registry records after the batch: updated records replaced in place,
+    created ones added, everything else untouched (published columns only)."""
     updates = registry_updates(targets)
     kept = registry.select(*RECORD_COLUMNS).join(
         updates.select("id"), "id", "left_anti"
@@ -321,6 +321,40 @@ def apply_publish(registry: DataFrame, targets: DataFrame) -> DataFrame:
     return kept.unionByName(updates).unionByName(registry_inserts(targets))
 
 
+def apply_publish_snapshot(
+    registry: DataFrame, targets: DataFrame, published_at: Column | None = None
+) -> DataFrame:
+    """The full registry table after the batch, for writing as the next snapshot.
+
+    Columns the input lacks are added as NULL.  Untouched records keep every
+    column.  Updated records keep their id, owner and
+    created_at and get ``published_at`` as updated_at; created records get no owner
+    and ``published_at`` as both timestamps.  ``published_at`` defaults to the
+    batch's local time (one value for the whole job).
+    """
+    stamp = (F.localtimestamp() if published_at is None else published_at).cast(
+        "timestamp_ntz"
+    )
+    full = registry.select(
+        *[
+            F.col(f.name) if f.name in registry.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schemas.REGISTRY.fields
+        ]
+    )
+    updates = registry_updates(targets)
+    kept = full.join(updates.select("id"), "id", "left_anti")
+    updated = updates.join(full.select("id", "owner", "created_at"), "id").select(
+        *RECORD_COLUMNS, "owner", "created_at", stamp.alias("updated_at")
+    )
+    created = registry_inserts(targets).select(
+        *RECORD_COLUMNS,
+        F.lit(None).cast("string").alias("owner"),
+        stamp.alias("created_at"),
+        stamp.alias("updated_at"),
+    )
+    return kept.unionByName(updated).unionByName(created)
+
+
 # ------------------------------------------------------------------ registry views
 
 

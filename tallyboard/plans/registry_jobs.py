@@ -123,13 +123,15 @@ def publish_batch(
     out: str,
 ) -> DataFrame:
     """Publish one batch: write the outcome report (conflicts and skipped targets
-    included) and the new registry snapshot under ``out``; return the snapshot."""
+    included) and the new registry snapshot (full registry table) under ``out``;
+    return the snapshot's published columns."""
     targets = R.publish_targets(deploy_requests, manifest_files, component_files, registry)
     # Persist the targets once: the report and the snapshot both read them.
     targets.write.mode("errorifexists").parquet(f"{out}/targets")
     targets = registry.sparkSession.read.parquet(f"{out}/targets")
     R.publish_outcomes(targets).write.mode("errorifexists").parquet(f"{out}/outcomes")
-    return write_snapshot(R.apply_publish(registry, targets), f"{out}/registry")
+    snapshot = write_snapshot(R.apply_publish_snapshot(registry, targets), f"{out}/registry")
+    return snapshot.select(*R.RECORD_COLUMNS)
 
 
 def publish_dashboards(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -153,9 +155,10 @@ def registry_changes(spark: SparkSession, location: str, out: str | None = None)
     and the counts per change kind."""
     t = RegistryTables(spark, location)
     out = out or new_output_path(spark, "cycle")
-    published = publish_batch(
+    publish_batch(
         t.registry, t.deploy_requests, t.manifest_files, t.component_files, f"{out}/publish"
     )
+    published = spark.read.parquet(f"{out}/publish/registry")
     after = write_snapshot(
         R.cleanup_preview_records(published, t.deploy_requests), f"{out}/registry"
     )

@@ -330,3 +330,17 @@ def test_publish_and_cycle_match_plain_python(spark, data_dir, scratch):
         "unchanged": len((before_ids & after_known) - set(updated)),
     }
     assert counts == {k: v for k, v in expect.items() if v}
+
+
+def test_publish_snapshot_keeps_registry_columns(spark, scratch):
+    reg = registry(spark, BASE)
+    log = deploy_log(spark, [(1, "deploy", "fa2", None), (2, "deploy", "fa", None)])
+    _, mf, cf = _targets(spark, reg, [])
+    registry_jobs.publish_batch(reg, log, mf, cf, f"{scratch}/pub")
+    snap = {r["id"]: r for r in spark.read.parquet(f"{scratch}/pub/registry").collect()}
+    assert spark.read.parquet(f"{scratch}/pub/registry").columns == schemas.REGISTRY.fieldNames()
+    assert snap["1"]["owner"] == "o" and snap["1"]["created_at"] == T0 and snap["1"]["updated_at"] > T0
+    assert snap["2"]["updated_at"] == T0
+    created = [r for r in snap.values() if r["title"] == "a"]
+    assert len(created) == 1 and created[0]["owner"] is None
+    assert created[0]["created_at"] == created[0]["updated_at"]

@@ -344,3 +344,23 @@ def test_publish_snapshot_keeps_registry_columns(spark, scratch):
     created = [r for r in snap.values() if r["title"] == "a"]
     assert len(created) == 1 and created[0]["owner"] is None
     assert created[0]["created_at"] == created[0]["updated_at"]
+
+
+def test_dashboard_tree_reads_like_the_file_tables(spark, scratch):
+    from tallyboard.sources.text_files import read_dashboard_files
+
+    root = f"{scratch}/repo"
+    # A made-up checked-out dashboards tree.
+    texts = {
+        "boards/a/manifest.json": '{"title": "A", "requiredResources": [{"url": "u", "alias": "x"}]}',
+        "boards/a/a.tsx": "import x;\r\nexport const REQUIRED_DATABASES = [];\r\nrest",
+        "boards/a/notes.md": "no newline at the end",
+    }
+    for rel, text in texts.items():
+        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+        with open(f"{root}/{rel}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    files = read_dashboard_files(spark, root)
+    assert {r["path"]: r["content"] for r in files.collect()} == texts
+    assert [tuple(r) for r in R.load_components(files).collect()] == [("a", "import x;\r\nrest", 1)]
+    assert R.load_manifests(files.where("path LIKE '%manifest.json'")).first()["title"] == "A"

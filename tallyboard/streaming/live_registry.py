@@ -4,11 +4,13 @@ The folders' payloads (valid manifest and stripped component - the current files
 are computed once and committed under ``<base>/payloads``; a restart reuses them.
 Each micro-batch then lands its events already resolved - publishable deploys with
 the title they publish under, and branch deletions - into per-batch folders
-(rewritten on retry), and replays the initial registry with every landed event
-(``operators.registry.replay_events``).  The replay is a function of the set of
-events, applied in request_id order, so events arriving out of order or a batch re-run
-after a restart give the same registry, and no event is ever applied twice.  Each
-batch's registry is committed as a new snapshot.
+(rewritten on retry).  Records of one title depend only on that title's events, so a
+batch replays just the titles it can change (``touched_titles``) from the initial
+registry and every landed event of theirs (``operators.registry.replay_events``), and
+keeps all other records from the previous snapshot.  The replay is a function of the
+set of events, applied in request_id order, so events arriving out of order or a
+batch re-run after a restart give the same registry, and no event is ever applied
+twice.  Each batch's registry is committed as a new snapshot.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.functions.titles import deletion_branches
 from tallyboard.operators.registry import (
     deletion_events,
     folder_payloads,
@@ -26,6 +29,23 @@ from tallyboard.sources import schemas
 from tallyboard.streaming.snapshots import SnapshotLog
 
 
+def touched_titles(previous: DataFrame, new_deploys: DataFrame, new_deletions: DataFrame) -> DataFrame:
+    """Titles whose records a batch can change: titles its deploys publish under, and
+    titles currently holding records that one of its deleted branches removes.
+
+    A title holding no records cannot be changed by a deletion alone (there is
+    nothing to remove and nothing is created), so earlier titles need no re-check.
+    """
+    hit = (
+        previous.select("title")
+        .distinct()
+        .select("title", F.explode(deletion_branches(F.col("title"))).alias("branch"))
+        .join(new_deletions.select("branch").distinct(), "branch", "left_semi")
+        .select("title")
+    )
+    return new_deploys.select("title").unionByName(hit).distinct()
+
+
 def start_registry_stream(
     spark: SparkSession,
     events: DataFrame,
@@ -39,25 +59,34 @@ def start_registry_stream(
     if payload_log.last_committed() is None:
         payload_log.commit(0, folder_payloads(manifest_files, component_files))
     payloads = payload_log.latest()
+    initial = registry.select(*schemas.REGISTRY_RECORD_COLUMNS)
     deploys_dir, deletions_dir = f"{base}/deploys", f"{base}/deletions"
 
     def landed(path: str, batch_id: int) -> DataFrame:
         return spark.read.parquet(path).where(F.col("batch_id") <= batch_id).drop("batch_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        publishable_deploys(batch, payloads).write.mode("overwrite").parquet(
-            f"{deploys_dir}/batch_id={batch_id}"
-        )
-        deletion_events(batch).write.mode("overwrite").parquet(
-            f"{deletions_dir}/batch_id={batch_id}"
+        new_deploys = f"{deploys_dir}/batch_id={batch_id}"
+        new_deletions = f"{deletions_dir}/batch_id={batch_id}"
+        publishable_deploys(batch, payloads).write.mode("overwrite").parquet(new_deploys)
+        deletion_events(batch).write.mode("overwrite").parquet(new_deletions)
+        previous = log.previous(batch_id)
+        if previous is None:
+            previous = initial
+        touched = touched_titles(
+            previous, spark.read.parquet(new_deploys), spark.read.parquet(new_deletions)
         )
-        state = replay_events(
-            registry,
-            landed(deploys_dir, batch_id),
+        # Replay only the touched titles, from the initial registry and every landed
+        # event of theirs; keep all other records as the previous batch left them.
+        replayed = replay_events(
+            initial.join(touched, "title", "left_semi"),
+            landed(deploys_dir, batch_id).join(touched, "title", "left_semi"),
             landed(deletions_dir, batch_id),
             payloads,
         )
-        log.commit(batch_id, state)
+        columns = schemas.REGISTRY_RECORD_COLUMNS
+        kept = previous.join(touched, "title", "left_anti").select(*columns)
+        log.commit(batch_id, kept.unionByName(replayed.select(*columns)))
 
     return (
         events.writeStream.foreachBatch(write_batch)

@@ -147,3 +147,34 @@ def test_live_trend_takes_late_lines(spark, data_dir, scratch):
     )
     assert shown[-1] == rows(batch)
     assert shown[0] != shown[-1]
+
+
+def test_live_registry_late_deletion_and_redeploy(spark, data_dir, scratch):
+    """A deletion that arrives after later deploys, and a preview deleted then
+    redeployed, across batches - equal to the batch replay."""
+    import pyarrow as pa
+
+    src = os.path.join(data_dir, "odd")
+    land = os.path.join(scratch, "in")
+    os.makedirs(land)
+    for t in ("registry", "manifest_files", "component_files"):
+        put([(os.path.join(land, f"{t}.parquet"), pq.read_table(os.path.join(src, f"{t}.parquet")))])
+    log = pq.read_table(os.path.join(src, "deploy_requests.parquet")).sort_by("request_id")
+    n = log.num_rows
+    # Deletions held back to the last batch; everything else in two batches.
+    kinds = log.column("kind").to_pylist()
+    deletions = [i for i in range(n) if kinds[i] == "branch_deleted"]
+    others = [i for i in range(n) if kinds[i] != "branch_deleted"]
+    half = len(others) // 2
+    parts = [others[:half], others[half:], deletions]
+    base = os.path.join(scratch, "job")
+    for i, idx in enumerate(parts):
+        pq.write_table(log.take(pa.array(idx)), os.path.join(land, f"deploy_requests-{i:04d}.parquet"))
+        live = stream_jobs.deploy_requests_stream(spark, land, base=base)
+    replay = R.replay_deploy_log(
+        read_table(spark, src, "registry"),
+        read_table(spark, src, "deploy_requests"),
+        read_table(spark, src, "manifest_files"),
+        read_table(spark, src, "component_files"),
+    )
+    assert rows(live) == rows(replay)

@@ -7,7 +7,7 @@ categories) and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.money import as_sum, millions, ratio, round_half_up
@@ -430,3 +430,65 @@ def freight_share_by_country(headers: DataFrame, details: DataFrame) -> DataFram
         round_half_up(F.col("total"), 0).alias("revenue"),
         F.round(pct, 2).cast("double").alias("freight_pct"),
     ).orderBy(F.desc_nulls_last("freight_pct"), F.asc_nulls_last("ship_country"))
+
+
+def category_mix_by_country(
+    headers: DataFrame, details: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Per ship country (NULL its own row) and category name: revenue of the paired
+    lines with a known category (whole number, half up) and its share of the
+    country's categorised revenue in percent (2 dp, half up).
+
+    Lines are summed per (order, product) before the header join, and each
+    country's total is a window over at most one row per category name.
+    """
+    per = parsed_lines(details).groupBy("order_key", "product_key").agg(
+        F.sum("revenue").alias("revenue")
+    )
+    h = headers.select("order_id", "ship_country")
+    named = (
+        per.join(h, per["order_key"] == h["order_id"], "inner")
+        .join(products.select(F.col("product_id").alias("product_key"), "category_id"), "product_key")
+        .join(categories.select("category_id", "category_name"), "category_id")
+    )
+    cells = named.groupBy("ship_country", "category_name").agg(F.sum("revenue").alias("revenue"))
+    country_total = F.sum("revenue").over(Window.partitionBy("ship_country"))
+    share = F.try_divide(as_sum(F.col("revenue")) * 100, as_sum(country_total))
+    return cells.select(
+        "ship_country",
+        "category_name",
+        round_half_up(F.col("revenue"), 0).alias("revenue"),
+        F.round(share, 2).cast("double").alias("share_pct"),
+    )
+
+
+def customer_retention_by_month(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Monthly customer cohorts: for customers first ordering (an order with lines and
+    a date) in month C, how many order again in each later month.
+
+    Rows: cohort month, activity month, months since the cohort month, customers of
+    the cohort active that month, and the cohort's size.  Customer months are
+    de-duplicated first, so a frequent customer adds at most one row per month to any
+    shuffle.
+    """
+    keys = parsed_lines(details).select("order_key").distinct()
+    active = (
+        headers.where(F.col("order_date").isNotNull() & F.col("customer_code").isNotNull())
+        .join(keys, F.col("order_id") == F.col("order_key"), "left_semi")
+        .select("customer_code", trunc_month(F.col("order_date")).alias("month"))
+        .distinct()
+    )
+    cohorts = active.groupBy("customer_code").agg(F.min("month").alias("cohort"))
+    sized = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    cells = (
+        active.join(cohorts, "customer_code")
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    return cells.join(sized, "cohort").select(
+        month_key(F.col("cohort")).alias("cohort"),
+        month_key(F.col("month")).alias("month"),
+        F.months_between(F.col("month"), F.col("cohort")).cast("int").alias("months_since"),
+        "customers",
+        "cohort_size",
+    )

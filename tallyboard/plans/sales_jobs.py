@@ -180,3 +180,13 @@ def month_spine(spark: SparkSession, location: str) -> DataFrame:
 def freight_share_by_country(spark: SparkSession, location: str) -> DataFrame:
     t = SalesTables.at(spark, location)
     return sales.freight_share_by_country(t.headers, t.details)
+
+
+def category_mix_by_country(spark: SparkSession, location: str) -> DataFrame:
+    t = SalesTables.at(spark, location)
+    return sales.category_mix_by_country(t.headers, t.details, t.products, t.categories)
+
+
+def customer_retention_by_month(spark: SparkSession, location: str) -> DataFrame:
+    t = SalesTables.at(spark, location)
+    return sales.customer_retention_by_month(t.headers, t.details)

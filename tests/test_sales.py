@@ -249,3 +249,35 @@ def test_freight_counts_once_per_order(spark):
     )
     d = details(spark, [("1", "1", 100, 1, 0), ("1", "2", 200, 1, 0), ("2", "1", 300, 1, 0)])
     assert rows(sales.freight_share_by_country(hs, d)) == [("DE", 2, 15.0, 600.0, 2.5)]
+
+
+def test_category_mix_and_retention(spark):
+    from decimal import Decimal
+
+    from tallyboard.sources import schemas
+
+    def hdr(i, cust, day, country):
+        t = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+        return (i, cust, 1, t, None, None, 1, Decimal("1"), "X", country, t)
+
+    hs = spark.createDataFrame(
+        [hdr(1, "A", 0, "DE"), hdr(2, "A", 40, "DE"), hdr(3, "B", 40, "FR"),
+         hdr(4, "B", 75, "FR"), hdr(5, "C", 75, "FR"), hdr(6, None, 0, "FR")],
+        schemas.ORDER_HEADERS,
+    )
+    d = details(
+        spark,
+        [("1", "10", 30, 1, 0), ("2", "20", 10, 1, 0), ("3", "10", 1, 1, 0),
+         ("4", "10", 1, 1, 0), ("5", "99", 5, 1, 0), ("6", "10", 2, 1, 0)],
+    )
+    _, _, p, c = sales_fixture(spark)
+    mix = sorted(map(tuple, sales.category_mix_by_country(hs, d, p, c).collect()))
+    assert mix == [("DE", "Beverages", 30.0, 75.0), ("DE", "Produce", 10.0, 25.0), ("FR", "Beverages", 4.0, 100.0)]
+    ret = sorted(map(tuple, sales.customer_retention_by_month(hs, d).collect()))
+    assert ret == [
+        ("2024-01", "2024-01", 0, 1, 1),
+        ("2024-01", "2024-02", 1, 1, 1),
+        ("2024-02", "2024-02", 0, 1, 1),
+        ("2024-02", "2024-03", 1, 1, 1),
+        ("2024-03", "2024-03", 0, 1, 1),
+    ]

@@ -46,8 +46,10 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
 def load_manifests(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Validate every manifest; write valid ones and quarantined ones as tables."""
     t = RegistryTables(spark, location)
-    checked = R.load_manifests(t.manifest_files)
     out = out or new_output_path(spark, "manifests")
+    # Parse once; the valid table and the quarantine are cut from the written copy.
+    R.load_manifests(t.manifest_files).write.mode("errorifexists").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
     checked.where("is_valid").write.mode("errorifexists").parquet(f"{out}/valid")
     checked.where("not is_valid").select("folder", "error").write.mode("errorifexists").parquet(
         f"{out}/quarantine"

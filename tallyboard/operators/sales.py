@@ -79,13 +79,14 @@ def approx_distinct(col, lg_k: int = 16) -> Column:
 def sales_kpis_approx(headers: DataFrame, details: DataFrame) -> DataFrame:
     """Headline figures with a sketch-based order count.
 
-    Lines are joined to headers line by line and never grouped per order, so the only
-    per-order work is the join; the distinct count is a mergeable sketch.  Revenue is
-    exact.  Ship countries are few, so they are counted exactly (the partial aggregate
-    per country is tiny).
+    Lines take the same pre-aggregated path as the exact figures (summed per order
+    map-side, then joined to headers), so the join shuffles one row per order rather
+    than every line; the orders are then counted with a mergeable HLL sketch instead
+    of a distinct aggregate.  Revenue is exact.  Ship countries are few, so they are
+    counted exactly (the partial aggregate per country is tiny).
     """
-    pairs = paired_lines(headers, details, "ship_country")
-    agg = pairs.agg(
+    orders = order_totals(headers, details, "ship_country")
+    agg = orders.agg(
         F.sum("revenue").alias("total"),
         approx_distinct(F.col("order_id")).alias("total_orders"),
         F.count_distinct("ship_country").alias("countries"),

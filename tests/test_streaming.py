@@ -120,7 +120,6 @@ def test_live_kpis_publish_a_row_per_batch(spark, data_dir, scratch):
     put(stage(src, "order_headers", land, 1))
     put(stage(src, "order_details", land, 1))
     stream_jobs.sales_kpis_stream(spark, land, base=base)
-    put(stage(src, "order_details", land, 1)[:0])
     published = SnapshotLog(spark, f"{base}/published")
     assert published.last_committed() is not None
     assert published.latest().count() == 1

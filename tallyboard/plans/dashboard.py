@@ -46,6 +46,26 @@ def refresh_dashboard(
         "monthly_revenue": sales.monthly_revenue(spark, t.headers, t.details, as_of),
         "revenue_by_category": sales.revenue_by_category(t.details, t.products, t.categories),
     }
+    return _write_dashboard(spark, results, out)
+
+
+def refresh_dashboard_from_fact(
+    spark: SparkSession, fact_path: str, out: str, as_of=None
+) -> DataFrame:
+    """The same refresh as ``refresh_dashboard``, reading the curated fact table
+    (``sales_fact_table``) instead of the raw tables: no joins at refresh time, and
+    the monthly trend reads only its window's partitions.  Writes the three results
+    and the display table under ``out`` and returns the display table."""
+    f = fact.read_fact_table(spark, fact_path)
+    results = {
+        "kpis": fact.sales_kpis_from_fact(f),
+        "monthly_revenue": fact.monthly_revenue_from_fact(spark, f, as_of),
+        "revenue_by_category": fact.revenue_by_category_from_fact(f),
+    }
+    return _write_dashboard(spark, results, out)
+
+
+def _write_dashboard(spark: SparkSession, results: dict, out: str) -> DataFrame:
     written = {}
     for name, df in results.items():
         df.write.mode("errorifexists").parquet(f"{out}/{name}")

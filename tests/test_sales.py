@@ -281,3 +281,19 @@ def test_category_mix_and_retention(spark):
         ("2024-02", "2024-03", 1, 1, 1),
         ("2024-03", "2024-03", 0, 1, 1),
     ]
+
+
+def test_dashboard_from_fact_table_equals_raw(spark, data_dir, scratch):
+    import os
+
+    from tallyboard.operators import fact
+    from tallyboard.plans import dashboard
+    from tallyboard.sources.tables import read_table, sales_aliases
+
+    loc = os.path.join(data_dir, "odd")
+    h, d = read_table(spark, loc, "order_headers"), read_table(spark, loc, "order_details")
+    p, c = read_table(spark, loc, "products"), read_table(spark, loc, "categories")
+    fact.write_fact_table(fact.curated_lines(h, d, p, c), f"{scratch}/fact")
+    raw = dashboard.refresh_dashboard(spark, sales_aliases(loc), f"{scratch}/raw", "2026-09-30")
+    cur = dashboard.refresh_dashboard_from_fact(spark, f"{scratch}/fact", f"{scratch}/cur", "2026-09-30")
+    assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, cur.collect()))

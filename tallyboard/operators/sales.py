@@ -493,3 +493,66 @@ def customer_retention_by_month(headers: DataFrame, details: DataFrame) -> DataF
         "customers",
         "cohort_size",
     )
+
+
+def returns_by_product(details: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product key on any line: returned lines (negative quantity), returned and
+    sold units, revenue of the returns, and returned units per sold unit (4 dp, half
+    up; NULL when nothing sold).  Headers are not read; summed per product
+    map-side, so the best seller costs no more than any other product."""
+    lines = parsed_lines(details, "quantity")
+    q = F.col("quantity")
+    per = lines.groupBy("product_key").agg(
+        F.count_if(q < 0).alias("returned_lines"),
+        F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("bigint").alias("returned_units"),
+        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("sold_units"),
+        F.sum(F.when(q < 0, F.col("revenue"))).alias("returned_revenue"),
+    )
+    rate = F.try_divide(
+        F.col("returned_units").cast("decimal(20,0)"),
+        F.when(F.col("sold_units") > 0, F.col("sold_units")),
+    )
+    named = per.join(
+        products.select(F.col("product_id").alias("product_key"), "product_name"),
+        "product_key",
+        "left",
+    )
+    return named.select(
+        "product_key",
+        "product_name",
+        "returned_lines",
+        "returned_units",
+        "sold_units",
+        F.col("returned_revenue").cast("double").alias("returned_revenue"),
+        F.round(rate, 4).cast("double").alias("return_rate"),
+    )
+
+
+def discount_depth_by_category(
+    details: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Per category name, over lines with a known category and a price, quantity and
+    discount: revenue before and after discount (whole numbers, half up) and the
+    discount share of gross revenue in percent (2 dp, half up)."""
+    lines = details.where(
+        F.col("unit_price").isNotNull() & F.col("discount").isNotNull()
+    )
+    per = (
+        parsed_lines(lines, (F.col("unit_price") * F.col("quantity")).alias("gross"))
+        .groupBy("product_key")
+        .agg(F.sum("gross").alias("gross"), F.sum("revenue").alias("net"))
+    )
+    named = per.join(
+        products.select(F.col("product_id").alias("product_key"), "category_id"), "product_key"
+    ).join(categories.select("category_id", "category_name"), "category_id")
+    agg = named.groupBy("category_name").agg(F.sum("gross").alias("gross"), F.sum("net").alias("net"))
+    pct = F.try_divide(
+        (as_sum(F.col("gross")) - as_sum(F.col("net"))) * 100,
+        F.when(F.col("gross") != 0, as_sum(F.col("gross"))),
+    )
+    return agg.select(
+        "category_name",
+        round_half_up(F.col("gross"), 0).alias("gross_revenue"),
+        round_half_up(F.col("net"), 0).alias("net_revenue"),
+        F.round(pct, 2).cast("double").alias("discount_pct"),
+    )

@@ -190,3 +190,13 @@ def category_mix_by_country(spark: SparkSession, location: str) -> DataFrame:
 def customer_retention_by_month(spark: SparkSession, location: str) -> DataFrame:
     t = SalesTables.at(spark, location)
     return sales.customer_retention_by_month(t.headers, t.details)
+
+
+def returns_by_product(spark: SparkSession, location: str) -> DataFrame:
+    t = SalesTables.at(spark, location)
+    return sales.returns_by_product(t.details, t.products)
+
+
+def discount_depth_by_category(spark: SparkSession, location: str) -> DataFrame:
+    t = SalesTables.at(spark, location)
+    return sales.discount_depth_by_category(t.details, t.products, t.categories)

@@ -297,3 +297,18 @@ def test_dashboard_from_fact_table_equals_raw(spark, data_dir, scratch):
     raw = dashboard.refresh_dashboard(spark, sales_aliases(loc), f"{scratch}/raw", "2026-09-30")
     cur = dashboard.refresh_dashboard_from_fact(spark, f"{scratch}/fact", f"{scratch}/cur", "2026-09-30")
     assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, cur.collect()))
+
+
+def test_returns_and_discount_depth(spark):
+    d = details(
+        spark,
+        [("1", "10", 10, 4, 0), ("2", "10", 10, -1, 0), ("3", "10", 10, -2, "0.5"),
+         ("4", "20", 100, 1, "0.25"), ("5", "20", 100, 1, None), ("6", "99", 5, -1, 0)],
+    )
+    _, _, p, c = sales_fixture(spark)
+    ret = {r["product_key"]: tuple(r) for r in sales.returns_by_product(d, p).collect()}
+    assert ret[10] == (10, "P10", 2, 3, 4, -20.0, 0.75)
+    assert ret[20] == (20, "P20", 0, 0, 2, None, 0.0)
+    assert ret[99] == (99, None, 1, 1, 0, -5.0, None)
+    depth = sorted(map(tuple, sales.discount_depth_by_category(d, p, c).collect()))
+    assert depth == [("Beverages", 10.0, 20.0, -100.0), ("Produce", 100.0, 75.0, 25.0)]

@@ -22,7 +22,7 @@ def parse_key(text: Column, name: str = "key") -> Column:
     makes it exactly the strict integer syntax.
     """
     parsed = text.try_cast("bigint")
-    untrimmed = (F.substring(text, 1, 1) > F.lit(" ")) & (F.substring(text, -1, 1) > F.lit(" "))
+    untrimmed = (F.left(text, F.lit(1)) > F.lit(" ")) & (F.right(text, F.lit(1)) > F.lit(" "))
     ok = parsed.isNotNull() & untrimmed
     return F.when(text.isNull(), F.lit(None).cast("bigint")).when(ok, parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"{name} is not a base-10 integer: "), text)).cast(

@@ -608,3 +608,32 @@ def registry_owner_inventory(registry: DataFrame) -> DataFrame:
         F.count_if(preview).alias("preview_records"),
         F.max("updated_at").alias("last_updated_at"),
     )
+
+
+def resource_drift(registry: DataFrame, manifest_files: DataFrame) -> DataFrame:
+    """Main records whose stored resources differ from the current valid manifest
+    carrying the same title: one row per (record, folder) pair that disagrees, with
+    both resource lists, so the dashboards needing a redeploy stand out."""
+    main = registry.where(~is_preview(F.col("title"))).select(
+        "id", "title", F.col("required_resources").alias("stored_resources")
+    )
+    current = valid_manifests(manifest_files).select(
+        "folder", "title", F.col("resources").cast(schemas.RESOURCES).alias("manifest_resources")
+    )
+    return main.join(current, "title").where(
+        ~F.col("stored_resources").eqNullSafe(F.col("manifest_resources"))
+    ).select("id", "title", "folder", "stored_resources", "manifest_resources")
+
+
+def preview_age_by_branch(registry: DataFrame) -> DataFrame:
+    """Per preview branch: how many preview records it has and their oldest and newest
+    update, to find abandoned previews before the branch is deleted."""
+    return (
+        preview_inventory(registry)
+        .groupBy("branch")
+        .agg(
+            F.count(F.lit(1)).alias("previews"),
+            F.min("updated_at").alias("oldest_update"),
+            F.max("updated_at").alias("newest_update"),
+        )
+    )

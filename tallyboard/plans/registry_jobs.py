@@ -250,3 +250,12 @@ def deploy_activity_by_month(spark: SparkSession, location: str) -> DataFrame:
 
 def registry_owner_inventory(spark: SparkSession, location: str) -> DataFrame:
     return R.registry_owner_inventory(RegistryTables(spark, location).registry)
+
+
+def resource_drift(spark: SparkSession, location: str) -> DataFrame:
+    t = RegistryTables(spark, location)
+    return R.resource_drift(t.registry, t.manifest_files)
+
+
+def preview_age_by_branch(spark: SparkSession, location: str) -> DataFrame:
+    return R.preview_age_by_branch(RegistryTables(spark, location).registry)

@@ -171,3 +171,28 @@ def test_deploy_activity_and_owner_inventory(spark):
     ]
     reg = registry(spark, [("1", "A"), ("2", "A:x (Preview)"), ("3", "B (Preview)")])
     assert as_set(R.registry_owner_inventory(reg)) == [("o", 3, 2, 1, T0)]
+
+
+def test_resource_drift_and_preview_age(spark):
+    mf = files(
+        spark,
+        [
+            ("boards/a/manifest.json", '{"title": "A", "requiredResources": [{"url": "u", "alias": "x"}]}'),
+            ("boards/b/manifest.json", '{"title": "B", "requiredResources": [{"url": "new", "alias": "x"}]}'),
+        ],
+    )
+    res = [{"url": "u", "alias": "x"}]
+    reg = spark.createDataFrame(
+        [
+            ("1", "A", None, "c", 1, res, "o", T0, T0),
+            ("2", "B", None, "c", 1, res, "o", T0, T0),
+            ("3", "B:f (Preview)", None, "c", 1, res, "o", T0, dt.datetime(2025, 3, 1)),
+            ("4", "C:f (Preview)", None, "c", 1, None, "o", T0, dt.datetime(2025, 2, 1)),
+        ],
+        schemas.REGISTRY,
+    )
+    drift = [(r["id"], r["folder"]) for r in R.resource_drift(reg, mf).collect()]
+    assert drift == [("2", "b")]
+    assert as_set(R.preview_age_by_branch(reg)) == [
+        ("f", 2, dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1))
+    ]

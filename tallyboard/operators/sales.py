@@ -556,3 +556,28 @@ def discount_depth_by_category(
         round_half_up(F.col("net"), 0).alias("net_revenue"),
         F.round(pct, 2).cast("double").alias("discount_pct"),
     )
+
+
+def employee_monthly_kpis(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Headline figures per employee (NULL its own row) and calendar month of the
+    order, over paired orders with a date; months without orders give no row."""
+    orders = order_totals(
+        headers.where(F.col("order_date").isNotNull()),
+        details,
+        "employee_id",
+        trunc_month(F.col("order_date")).alias("month"),
+        "ship_country",
+    )
+    agg = orders.groupBy("employee_id", "month").agg(
+        F.sum("revenue").alias("total"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("ship_country").alias("countries"),
+    )
+    return agg.select(
+        "employee_id",
+        month_key(F.col("month")).alias("month"),
+        round_half_up(F.col("total"), 0).alias("revenue"),
+        "orders",
+        ratio(F.col("total"), F.col("orders"), 2).alias("avg_order_value"),
+        "countries",
+    )

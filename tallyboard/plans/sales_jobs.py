@@ -200,3 +200,8 @@ def returns_by_product(spark: SparkSession, location: str) -> DataFrame:
 def discount_depth_by_category(spark: SparkSession, location: str) -> DataFrame:
     t = SalesTables.at(spark, location)
     return sales.discount_depth_by_category(t.details, t.products, t.categories)
+
+
+def employee_monthly_kpis(spark: SparkSession, location: str) -> DataFrame:
+    t = SalesTables.at(spark, location)
+    return sales.employee_monthly_kpis(t.headers, t.details)

@@ -312,3 +312,24 @@ def test_returns_and_discount_depth(spark):
     assert ret[99] == (99, None, 1, 1, 0, -5.0, None)
     depth = sorted(map(tuple, sales.discount_depth_by_category(d, p, c).collect()))
     assert depth == [("Beverages", 10.0, 20.0, -100.0), ("Produce", 100.0, 75.0, 25.0)]
+
+
+def test_employee_monthly_kpis(spark):
+    from decimal import Decimal
+
+    from tallyboard.sources import schemas
+
+    def hdr(i, emp, month, country):
+        t = dt.datetime(2024, month, 3)
+        return (i, "C", emp, t, None, None, 1, Decimal("1"), "X", country, t)
+
+    hs = spark.createDataFrame(
+        [hdr(1, 7, 1, "DE"), hdr(2, 7, 1, "FR"), hdr(3, 7, 2, "DE"), hdr(4, None, 2, "DE")],
+        schemas.ORDER_HEADERS,
+    )
+    d = details(spark, [("1", "1", 10, 1, 0), ("2", "1", 5, 1, 0), ("3", "1", 1, 3, 0), ("4", "1", 2, 1, 0)])
+    got = sorted(map(tuple, sales.employee_monthly_kpis(hs, d).collect()), key=str)
+    assert got == sorted(
+        [(7, "2024-01", 15.0, 2, 7.5, 2), (7, "2024-02", 3.0, 1, 3.0, 1), (None, "2024-02", 2.0, 1, 2.0, 1)],
+        key=str,
+    )

@@ -123,7 +123,10 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     cheap = {f"_{name}": measure for name, measure in MEASURES.items() if name != "n_repeat_words"}
     columns = {name[1:]: F.col(name) for name in cheap} | {"n_repeat_words": MEASURES["n_repeat_words"]}
     verdict = first_rejection(order, {"base": base_rule(columns)} | rules(columns))
-    return docs.withColumns(cheap).where(verdict.isNull()).select(*(F.col(f"`{c}`") for c in docs.columns))
+    # explode keeps a row whose array has one element.  A plain filter would be moved below
+    # the measures, and each rule would compute them anew.
+    kept = F.explode(F.when(verdict.isNull(), F.array(F.lit(True)))).alias("_kept")
+    return docs.withColumns(cheap).select("*", kept).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:

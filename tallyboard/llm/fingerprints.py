@@ -46,9 +46,15 @@ def lexicon(docs: DataFrame, least: float = 0.001, most: float = 0.1) -> np.ndar
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        term, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for part in (s for b in batches for s in slices(b, "text")):
-            term, n = np.unique(_terms(part["text"])[1], return_counts=True)
-            yield dealt(buckets, term, term=term, n=n.astype(np.uint32))
+            new, more = np.unique(_terms(part["text"])[1], return_counts=True)
+            term, back = np.unique(np.concatenate([term, new]), return_inverse=True)
+            n = np.bincount(back, np.concatenate([n, more]), len(term))
+            if len(term) > 2_000_000:  # else a task sends each term once
+                yield dealt(buckets, term, term=term, n=n.astype(np.uint32))
+                term, n = term[:0], n[:0]
+        yield dealt(buckets, term, term=term, n=n.astype(np.uint32))
 
     total = docs.count()
     low, high = max(2, least * total), most * total

@@ -26,6 +26,9 @@ _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, ids binary, worker int, place long"
 )
 
+#: Rows of (worker, class) counts that are sent to every task; more of them are joined.
+_FEW_ROWS = 500_000
+
 
 def _cut(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and length of every piece, in document order."""
@@ -88,6 +91,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     workers = counts.select(
         "length", "worker", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")
     )
+    if workers.count() <= _FEW_ROWS:  # else the ids would be shuffled to a small table
+        workers = F.broadcast(workers)
     # One row per class, a dozen in all.
     each = F.lit(capacity) / F.col("length")
     classes = counts.groupBy("length").agg(F.sum("n").alias("n")).select(

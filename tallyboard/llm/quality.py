@@ -31,24 +31,32 @@ transform(array(transform(array_remove(split(coalesce(text, ''), '[\\x20\\x09-\\
     )[0])[0]))[0]))[0]
 """
 
-_TEXT = F.coalesce(F.col("text"), F.lit(""))
-_LINES = F.filter(F.split(_TEXT, "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\x0b\x0c\r"))) > 0)
-
-#: Measures of a whole text; a null text counts as an empty one, for which all are 0.
-MEASURES: dict[str, Column] = {
-    "n_words": F.regexp_count(_TEXT, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
-    "word_chars": F.length(
-        functools.reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), " \t\n\x0b\x0c\r", _TEXT)
-    ).cast("long"),
-    # characters of #*$%&|<>
-    "n_symbols": F.regexp_count(_TEXT, F.lit(r"[#*$%&|<>]")).cast("long"),
-    # lines with a word that equal an earlier line
-    "n_dup_lines": F.aggregate(
-        F.array(_LINES), F.lit(0).cast("long"), lambda a, x: a + F.size(x) - F.size(F.array_distinct(x))
-    ),
-    # words in runs of five that occur twice or more
-    "n_repeat_words": F.expr(_REPEATED_WORDS).cast("long"),
-}
+
+def _text() -> Column:
+    return F.coalesce(F.col("text"), F.lit(""))
+
+
+def _lines() -> Column:
+    """Lines with a word."""
+    return F.filter(F.split(_text(), "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\x0b\x0c\r"))) > 0)
+
+
+def measures() -> dict[str, Column]:
+    """Measures of a whole text; a null text counts as an empty one, for which all are 0."""
+    without_spaces = functools.reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), " \t\n\x0b\x0c\r", _text())
+    repeated = F.aggregate(
+        F.array(_lines()), F.lit(0).cast("long"), lambda a, x: a + F.size(x) - F.size(F.array_distinct(x))
+    )
+    return {
+        "n_words": F.regexp_count(_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
+        "word_chars": F.length(without_spaces).cast("long"),
+        # characters of #*$%&|<>
+        "n_symbols": F.regexp_count(_text(), F.lit(r"[#*$%&|<>]")).cast("long"),
+        # lines with a word that equal an earlier line
+        "n_dup_lines": repeated,
+        # words in runs of five that occur twice or more
+        "n_repeat_words": F.expr(_REPEATED_WORDS).cast("long"),
+    }
 
 
 def base_rule(m: dict[str, Column]) -> Column:
@@ -62,10 +70,10 @@ def rules(m: dict[str, Column]) -> dict[str, Column]:
     return {
         "symbols": m["n_symbols"] * 10 > m["n_words"],
         "word_length": (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 12 * m["n_words"]),
-        "repeated_lines": m["n_dup_lines"] * 2 > F.size(_LINES),
-        "numbers": F.regexp_count(_TEXT, F.lit(r"\p{Nd}+")) * 2 > m["n_words"],
-        "capitals": F.regexp_count(_TEXT, F.lit(r"\p{Lu}{4,}")) * 2 > m["n_words"],
-        "placeholder": F.lower(_TEXT).contains("lorem ipsum"),
+        "repeated_lines": m["n_dup_lines"] * 2 > F.size(_lines()),
+        "numbers": F.regexp_count(_text(), F.lit(r"\p{Nd}+")) * 2 > m["n_words"],
+        "capitals": F.regexp_count(_text(), F.lit(r"\p{Lu}{4,}")) * 2 > m["n_words"],
+        "placeholder": F.lower(_text()).contains("lorem ipsum"),
     }
 
 
@@ -106,12 +114,11 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     empty text fails the base rule.  Columns of docs that have the name of an added one are
     replaced.
     """
-    columns = {name: F.col(name) for name in MEASURES}
-    candidates = rules(columns)
-    measured = docs.withColumn("text", F.col("text").cast("string")).withColumns(MEASURES)
-    order = order_rules(docs.select("text"), rules(MEASURES))
+    columns = {name: F.col(name) for name in measures()}
+    measured = docs.withColumn("text", F.col("text").cast("string")).withColumns(measures())
+    order = order_rules(docs.select("text"), rules(measures()))
     return measured.withColumn("base_failed", base_rule(columns)).withColumn(
-        "rejected_by", F.when(~F.col("base_failed"), first_rejection(order, candidates))
+        "rejected_by", F.when(~F.col("base_failed"), first_rejection(order, rules(columns)))
     )
 
 
@@ -119,9 +126,10 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of docs that no rule rejects, the base rule included, with their own columns.
     Repeated runs, the costliest measure, are only looked for where the cascade gets to the
     base rule.  Columns of docs that have the name of a measure are kept."""
-    order = order_rules(docs.select("text"), {"base": base_rule(MEASURES)} | rules(MEASURES))
-    cheap = {f"_{name}": measure for name, measure in MEASURES.items() if name != "n_repeat_words"}
-    columns = {name[1:]: F.col(name) for name in cheap} | {"n_repeat_words": MEASURES["n_repeat_words"]}
+    found = measures()
+    order = order_rules(docs.select("text"), {"base": base_rule(found)} | rules(found))
+    cheap = {f"_{name}": measure for name, measure in found.items() if name != "n_repeat_words"}
+    columns = {name[1:]: F.col(name) for name in cheap} | {"n_repeat_words": found["n_repeat_words"]}
     verdict = first_rejection(order, {"base": base_rule(columns)} | rules(columns))
     # explode keeps a row whose array has one element.  A plain filter would be moved below
     # the measures, and each rule would compute them anew.

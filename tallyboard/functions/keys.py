@@ -17,12 +17,12 @@ def parse_key(text: Column, name: str = "key") -> Column:
     line from every figure.
 
     The check avoids a regular expression on this hot path: the ANSI cast accepts
-    only an optional sign and digits once surrounding white space (characters up to
-    U+0020) is trimmed, so requiring the first and last characters to be above U+0020
-    makes it exactly the strict integer syntax.
+    only an optional sign and digits once surrounding white space and control characters
+    are trimmed, so requiring a first character above U+0020 and below U+007F and a digit
+    at the end makes it exactly the strict integer syntax.
     """
     parsed = text.try_cast("bigint")
-    untrimmed = (F.left(text, F.lit(1)) > F.lit(" ")) & (F.right(text, F.lit(1)) > F.lit(" "))
+    untrimmed = F.left(text, F.lit(1)).between("!", "~") & F.right(text, F.lit(1)).between("0", "9")
     ok = parsed.isNotNull() & untrimmed
     return F.when(text.isNull(), F.lit(None).cast("bigint")).when(ok, parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"{name} is not a base-10 integer: "), text)).cast(

@@ -20,6 +20,8 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # else the reader takes the first line break it meets, which may lie inside a field
+    "lineSep": "\n",
 }
 
 

@@ -61,6 +61,16 @@ def entry_as_resource(entry: Column) -> Column:
     )
 
 
+def _document(content: Column) -> Column:
+    """The text as JSON, NULL if it is malformed or anything follows its first value.
+
+    The parser stops at the end of a value, so the text is read as the first of exactly
+    two elements of an array."""
+    pair = F.try_parse_json(F.concat(F.lit("["), content, F.lit(",true]")))
+    alone = F.try_variant_get(pair, "$[1]", "boolean") & F.isnull(F.try_variant_get(pair, "$[2]", "variant"))
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parse_manifests(files: DataFrame) -> DataFrame:
     """Validate every manifest file; one row per file.
 
@@ -72,7 +82,7 @@ def parse_manifests(files: DataFrame) -> DataFrame:
     and have NULL title, description and resources.  The manifest's own id is
     ignored.
     """
-    doc = F.try_parse_json(F.col("content"))
+    doc = _document(F.col("content"))
     staged = files.select(
         manifest_folder(F.col("path")).alias("folder"), doc.alias("doc")
     ).select(
@@ -109,7 +119,7 @@ def declared_aliases(files: DataFrame) -> DataFrame:
     """Every (folder, position, alias, url) entry with a JSON-string url and alias,
     from manifests that are objects with an array requiredResources (other rules are
     not applied)."""
-    doc = F.try_parse_json(F.col("content"))
+    doc = _document(F.col("content"))
     staged = files.select(
         manifest_folder(F.col("path")).alias("folder"),
         resource_entries(doc).alias("entries"),

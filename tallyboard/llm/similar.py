@@ -4,8 +4,10 @@ The distance 1 - Jaccard is a metric, but documents with nothing in common all l
 distance 1 from each other, so documents as pivots cannot part them.  The first regions
 therefore come from pivots in shingle space: a document's shingles are dealt by hash into
 more blocks than two linked documents can differ in, so linked documents agree on a whole
-block at least, and documents that agree on one share a region.  Documents alone in their
-regions, nearly all of them, are done.
+block at least.  Documents that only share a passage may agree on one too and would chain
+the corpus together.  Bitmaps part them: each shingle flips one bit, so two bitmaps differ in
+no more bits than their sets in shingles.  What is left is joined into regions.  Documents
+alone in their regions, nearly all of them, are done.
 
 Regions that are still large are split around pivot documents.  Each document belongs to
 its nearest pivot, and by the triangle inequality it can only have links into the region of
@@ -62,6 +64,22 @@ def set_ids(sets: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mix(total[edges[1:]] - total[edges[:-1]] + np.diff(edges).astype(np.uint64))
 
 
+def bitmaps(sets: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """A bitmap for each set in which every shingle flips a bit.  It has at least as many
+    bits as the set has shingles, 64 times a power of two."""
+    size = np.diff(edges)
+    width = 64 << np.ceil(np.log2(np.maximum(size, 64) / 64)).astype(np.int64)
+    start = np.concatenate([[0], np.cumsum(width)])
+    bit = (sets & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64) + np.repeat(start[:-1], size)
+    flat = np.packbits((np.bincount(bit, minlength=start[-1]) & 1).astype(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer((start // 8).astype(np.int32)), pa.py_buffer(flat)])
+
+
+def _folded(bits: bytes, width: int) -> np.ndarray:
+    """The bitmap as it would be with so many bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, width // 8), axis=0)
+
+
 class Blocks:
     """Block signatures for a threshold of percent / 100.
 
@@ -108,15 +126,87 @@ class Blocks:
         return np.concatenate(out), np.concatenate(of)
 
 
-def _candidates(table: pa.Table) -> pa.Table:
-    """Pairs (first set of a region, other set) of all regions in a bucket."""
+def _meetings(table: pa.Table) -> pa.Table:
+    """Sets that agree on a block, for all blocks in a bucket.  The same sets often agree on
+    several blocks; their meeting then has the same name."""
     sign, who = gathered(table, "sign", np.uint64), gathered(table, "who", np.int64)
     order = np.lexsort((who, sign))
     sign, who = sign[order], who[order]
+    new = np.ones(len(sign), bool)
+    new[1:] = (sign[1:] != sign[:-1]) | (who[1:] != who[:-1])
+    sign, who = sign[new], who[new]
     first = np.flatnonzero(np.concatenate([[True], sign[1:] != sign[:-1]]))
-    head = np.repeat(who[first], np.diff(np.append(first, len(who))))
-    pairs = np.unique(np.stack([head, who], axis=1)[head != who], axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    count = np.diff(np.append(first, len(sign)))
+    name = np.repeat(np.add.reduceat(mix(who.view(np.uint64)), first).view(np.int64), count)
+    pairs = np.unique(np.stack([name, who], axis=1)[np.repeat(count > 1, count)], axis=0)
+    return pa.table({"meeting": pairs[:, 0], "set_id": pairs[:, 1]})
+
+
+def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the number of bits in which a set differs from the first of its meeting."""
+    for batch in batches:
+        rows = zip(*(batch[c].to_pylist() for c in ("bits", "head_bits", "width")), strict=True)
+        gap = [int(np.bitwise_count(_folded(b, w) ^ _folded(h, w)).sum()) for b, h, w in rows]
+        kept = batch.select(["meeting", "set_id", "n_shingles", "bits", "head", "head_size"])
+        yield kept.append_column("gap", pa.array(gap, pa.int64()))
+
+
+def _close(table: pa.Table, percent: int) -> pa.Table:
+    """Ties between sets of a meeting whose bitmaps allow a link, as few as connect them."""
+    ids, size = table["set_id"].to_numpy(), table["n_shingles"].to_numpy()
+    bits = table["bits"].to_pylist()
+    width = min(map(len, bits))
+    bits = np.stack([_folded(b, width) for b in bits])
+    a, b, left = [], [], np.arange(len(ids))
+    while len(left):
+        todo, left = [left[0]], left[1:]
+        while todo and len(left):
+            i = todo.pop()
+            gap = np.bitwise_count(bits[left] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = gap * (100 + percent) <= (size[left] + size[i]) * (100 - percent)
+            a.extend([ids[i]] * int(near.sum()))
+            b.extend(ids[left[near]].tolist())
+            todo.extend(left[near].tolist())
+            left = left[~near]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _ties(meetings: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """Ties (a, b) that connect all sets of a meeting (meeting, set_id) that may be linked.
+
+    Every set is compared with the first of its meeting.  Among near copies that is all.
+    The others are compared with each other and with those that, by the triangle inequality,
+    may be linked with one of them.
+    """
+    bits = measured.select("set_id", "n_shingles", "bits").dropDuplicates(["set_id"])
+    members = staged(meetings.distinct().join(bits, "set_id"), "meetings")
+    heads = members.groupBy("meeting").agg(
+        F.min("set_id").alias("head"),
+        F.min_by("n_shingles", "set_id").alias("head_size"),
+        F.min_by("bits", "set_id").alias("head_bits"),
+        F.min(F.length("bits")).alias("width"),
+    )
+    types = "meeting long, set_id long, n_shingles long, bits binary, head long, head_size long, gap long"
+    seen = staged(members.join(heads, "meeting").mapInArrow(_gaps, types), "gaps")
+    tied = F.col("gap") * (100 + percent) <= (F.col("n_shingles") + F.col("head_size")) * (100 - percent)
+    far = seen.where(~tied).groupBy("meeting").agg(F.min("gap").alias("least"))
+    reach = F.col("gap") * percent + F.col("n_shingles") * (100 - percent) >= F.col("least") * percent
+    rest = seen.join(far, "meeting").where(~tied | reach).select("meeting", "set_id", "n_shingles", "bits")
+    parts = rest.groupBy("meeting").agg(F.ceil(F.count("*") / REGION).cast("int").alias("parts"))
+    close = _tiles(rest.join(parts, "meeting"), "meeting").groupBy("meeting").applyInArrow(
+        lambda t: _close(t, percent), "a long, b long"
+    )
+    return seen.where(tied).select(F.col("head").alias("a"), F.col("set_id").alias("b")).unionByName(close)
+
+
+def _tiles(members: DataFrame, region: str) -> DataFrame:
+    """Regions dealt into parts, and a region for each pair of parts: a set of part i goes to
+    all pairs that contain i."""
+    rest = [c for c in members.columns if c not in (region, "parts")]
+    dealt_out = members.withColumn("i", F.expr("pmod(set_id, parts)").cast("int"))
+    return dealt_out.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("j")).select(
+        F.xxhash64(region, F.least("i", "j"), F.greatest("i", "j")).alias(region), *rest
+    )
 
 
 def _linked(table: pa.Table, percent: int) -> pa.Table:
@@ -192,11 +282,7 @@ def _split_regions(members: DataFrame, percent: int) -> DataFrame:
     split = near.where("split").select(F.explode("cells").alias("cell"), "*").select(
         F.xxhash64("region", "cell").alias("region"), "set_id", "shingles"
     )
-    # Tile i meets every tile j: a set of tile i goes to all pairs that contain i.
-    tile = near.where("NOT split").withColumn("parts", parts).withColumn("i", F.expr("pmod(set_id, parts)").cast("int"))
-    tiles = tile.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("j")).select(
-        F.xxhash64("region", F.least("i", "j"), F.greatest("i", "j")).alias("region"), "set_id", "shingles"
-    )
+    tiles = _tiles(near.where("NOT split").select("region", "set_id", "shingles", parts.alias("parts")), "region")
     small = members.join(large, "region", "left_anti")
     return small.unionByName(tiles).unionByName(_split_regions(staged(split, "regions"), percent))
 
@@ -218,7 +304,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
         for part in (s for b in batches for s in slices(b, "text")):
             sets, edges = shingle_sets(part["text"], size)
             columns = [part["doc_id"], pa.array(np.diff(edges)), pa.array(set_ids(sets, edges).view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
+            columns.append(bitmaps(sets, edges))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bits"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = Blocks(percent)
@@ -235,11 +322,14 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
             sets, edges = shingle_sets(part["text"], size)
             binary = pa.Array.from_buffers(pa.binary(), len(part), [
                 None, pa.py_buffer((edges * 8).astype(np.int32)), pa.py_buffer(sets)])
-            yield pa.RecordBatch.from_arrays([part["region"], part["set_id"], binary], ["region", "set_id", "shingles"])
+            found = pa.RecordBatch.from_arrays([part["region"], part["set_id"], binary], ["region", "set_id", "shingles"])
+            # Another text may have the same doc_id.
+            yield found.filter(pa.array(set_ids(sets, edges).view(np.int64) == part["set_id"].to_numpy()))
 
-    measured = staged(rows.mapInArrow(measure, "doc_id long, n_shingles long, set_id long"), "sets")
+    measured = staged(rows.mapInArrow(measure, "doc_id long, n_shingles long, set_id long, bits binary"), "sets")
     signed = rows.select("text").mapInArrow(sign, "bucket int, sign binary, who binary")
-    regions = components(signed.groupBy("bucket").applyInArrow(_candidates, "a long, b long"))
+    meetings = signed.groupBy("bucket").applyInArrow(_meetings, "meeting long, set_id long")
+    regions = components(_ties(meetings, measured, percent))
     first = measured.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     chosen = first.join(regions.withColumnsRenamed({"node": "set_id", "component": "region"}), "set_id")
     texts = rows.join(chosen, "doc_id").select("region", "set_id", "text")

@@ -115,29 +115,50 @@ def test_repeats_are_cut_where_an_earlier_document_has_them(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
-@pytest.mark.parametrize("region", [1000, 2])
-def test_similar_documents_lose_no_link(docs, empty, region, monkeypatch):
-    monkeypatch.setattr(similar, "REGION", region)
-    rows = [r for r in _rows() if r[0] is not None]
+def _groups(rows, percent, size):
+    """(doc_id, size of its set, least doc_id of its group), from all pairs."""
     sets = []
     for _, t, _ in rows:
         w = [x.translate({c: c + 32 for c in range(65, 91)}) for x in _split(t)]
-        sets.append({tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if w else set())
+        sets.append({tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set())
     group = list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 70 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = group[a], group[b]
                 group = [new if g == old else g for g in group]
-    want = [
-        (r[0], len(s), min(rows[k][0] for k in range(len(rows)) if group[k] == group[n]) if s else r[0])
-        for n, (r, s) in enumerate(zip(rows, sets))
-    ]
+    least = {}
+    for r, g in zip(rows, group):
+        least[g] = min(r[0], least.get(g, r[0]))
+    return sorted(((r[0], len(s), least[g] if s else r[0]) for r, s, g in zip(rows, sets, group)), key=str)
+
+
+@pytest.mark.parametrize("region", [1000, 2])
+def test_similar_documents_lose_no_link(docs, empty, region, monkeypatch):
+    monkeypatch.setattr(similar, "REGION", region)
+    rows = [r for r in _rows() if r[0] is not None]
     found = similar.similar_documents(docs.where("doc_id IS NOT NULL"), percent=70, size=3)
-    assert _pairs(found, "doc_id", "n_shingles", "component_id") == sorted(want, key=str)
+    assert _pairs(found, "doc_id", "n_shingles", "component_id") == _groups(rows, 70, 3)
     assert similar.similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("region", [1000, 5])
+def test_similar_documents_among_shared_passages(spark, region, monkeypatch):
+    monkeypatch.setattr(similar, "REGION", region)
+    rng = random.Random(8)
+    passages = [" ".join(f"w{rng.randrange(900)}" for _ in range(12)) for _ in range(9)]
+    rows = [(i, " ".join(rng.sample(passages, rng.randint(4, 7))), None) for i in range(90)]
+    for i in range(90, 130):  # near copies
+        words = rows[rng.randrange(5)][1].split()
+        words[rng.randrange(len(words))] = f"new{i}"
+        rows.append((i, " ".join(words), None))
+    rows.append((7, "another text of a repeated id", None))
+    want = _groups(rows, 80, 5)
+    assert 20 < len({c for _, _, c in want}) < 120
+    found = similar.similar_documents(spark.createDataFrame(rows, SCHEMA))
+    assert _pairs(found, "doc_id", "n_shingles", "component_id") == want
+
+
 def test_quality_measures_and_verdicts(spark, docs, empty):
     judged = {r.doc_id: r for r in quality.judge_documents(docs).collect()}
     assert judged[11].n_repeat_words == 150 and judged[11].base_failed

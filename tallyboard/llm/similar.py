@@ -126,9 +126,9 @@ class Blocks:
         return np.concatenate(out), np.concatenate(of)
 
 
-def _meetings(table: pa.Table) -> pa.Table:
+def _meetings(table: pa.Table, most: int) -> pa.Table:
     """Sets that agree on a block, for all blocks in a bucket.  The same sets often agree on
-    several blocks; their meeting then has the same name."""
+    several blocks; their meeting then has the same name.  many: it has over ``most`` sets."""
     sign, who = gathered(table, "sign", np.uint64), gathered(table, "who", np.int64)
     order = np.lexsort((who, sign))
     sign, who = sign[order], who[order]
@@ -138,8 +138,9 @@ def _meetings(table: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.concatenate([[True], sign[1:] != sign[:-1]]))
     count = np.diff(np.append(first, len(sign)))
     name = np.repeat(np.add.reduceat(mix(who.view(np.uint64)), first).view(np.int64), count)
-    pairs = np.unique(np.stack([name, who], axis=1)[np.repeat(count > 1, count)], axis=0)
-    return pa.table({"meeting": pairs[:, 0], "set_id": pairs[:, 1]})
+    count = np.repeat(count, count)
+    rows = np.unique(np.stack([name, who, count > most], axis=1)[count > 1], axis=0)
+    return pa.table({"meeting": rows[:, 0], "set_id": rows[:, 1], "many": rows[:, 2].astype(bool)})
 
 
 def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,35 +152,57 @@ def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield kept.append_column("gap", pa.array(gap, pa.int64()))
 
 
-def _close(table: pa.Table, percent: int) -> pa.Table:
+def _close(ids: np.ndarray, size: np.ndarray, bits: list[bytes], percent: int) -> Iterator[tuple[int, int]]:
     """Ties between sets of a meeting whose bitmaps allow a link, as few as connect them."""
-    ids, size = table["set_id"].to_numpy(), table["n_shingles"].to_numpy()
-    bits = table["bits"].to_pylist()
     width = min(map(len, bits))
-    bits = np.stack([_folded(b, width) for b in bits])
-    a, b, left = [], [], np.arange(len(ids))
+    maps, left = np.stack([_folded(b, width) for b in bits]), np.arange(len(ids))
     while len(left):
         todo, left = [left[0]], left[1:]
         while todo and len(left):
             i = todo.pop()
-            gap = np.bitwise_count(bits[left] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            gap = np.bitwise_count(maps[left] ^ maps[i]).sum(axis=1, dtype=np.int64)
             near = gap * (100 + percent) <= (size[left] + size[i]) * (100 - percent)
-            a.extend([ids[i]] * int(near.sum()))
-            b.extend(ids[left[near]].tolist())
-            todo.extend(left[near].tolist())
-            left = left[~near]
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            if near.any():
+                yield from ((ids[i], other) for other in ids[left[near]])
+                todo.extend(left[near].tolist())
+                left = left[~near]
+
+
+def _close_in_order(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """``_close`` for meetings whose rows follow each other."""
+
+    def ties(rows: pa.Table) -> pa.RecordBatch:
+        meeting, ids, size = (rows[c].to_numpy() for c in ("meeting", "set_id", "n_shingles"))
+        bits = rows["bits"].to_pylist()
+        edges = np.concatenate([[0], np.flatnonzero(meeting[1:] != meeting[:-1]) + 1, [len(ids)]]).tolist()
+        found = [t for i, j in zip(edges[:-1], edges[1:], strict=True) for t in _close(ids[i:j], size[i:j], bits[i:j], percent)]
+        found = np.array(found, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    kept = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if kept is None else pa.concat_tables([kept, rows])
+        meeting = rows["meeting"].to_numpy()
+        last = int(np.flatnonzero(meeting != meeting[-1])[-1]) + 1 if len(meeting) and meeting[0] != meeting[-1] else 0
+        if last:
+            yield ties(rows.slice(0, last))
+        kept = rows.slice(last)
+    if kept is not None and len(kept):
+        yield ties(kept)
 
 
 def _ties(meetings: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
-    """Ties (a, b) that connect all sets of a meeting (meeting, set_id) that may be linked.
+    """Ties (a, b) that connect all sets of a meeting (meeting, set_id, many) that may be linked.
 
-    Every set is compared with the first of its meeting.  Among near copies that is all.
-    The others are compared with each other and with those that, by the triangle inequality,
-    may be linked with one of them.
+    Sets of a meeting are compared with each other.  Where they are many, each is compared
+    with the first one instead.  Among near copies that is all.  The others are compared with
+    each other and with those that, by the triangle inequality, may be linked with one of them.
     """
     bits = measured.select("set_id", "n_shingles", "bits").dropDuplicates(["set_id"])
-    members = staged(meetings.distinct().join(bits, "set_id"), "meetings")
+    meetings = staged(meetings.distinct(), "meetings")
+    few = meetings.where("NOT many").join(bits, "set_id").select("meeting", "set_id", "n_shingles", "bits")
+    members = staged(meetings.where("many").join(bits, "set_id").drop("many"), "large-meetings")
     heads = members.groupBy("meeting").agg(
         F.min("set_id").alias("head"),
         F.min_by("n_shingles", "set_id").alias("head_size"),
@@ -193,9 +216,8 @@ def _ties(meetings: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
     reach = F.col("gap") * percent + F.col("n_shingles") * (100 - percent) >= F.col("least") * percent
     rest = seen.join(far, "meeting").where(~tied | reach).select("meeting", "set_id", "n_shingles", "bits")
     parts = rest.groupBy("meeting").agg(F.ceil(F.count("*") / REGION).cast("int").alias("parts"))
-    close = _tiles(rest.join(parts, "meeting"), "meeting").groupBy("meeting").applyInArrow(
-        lambda t: _close(t, percent), "a long, b long"
-    )
+    compared = few.unionByName(_tiles(rest.join(parts, "meeting"), "meeting")).repartition("meeting")
+    close = compared.sortWithinPartitions("meeting").mapInArrow(lambda t: _close_in_order(t, percent), "a long, b long")
     return seen.where(tied).select(F.col("head").alias("a"), F.col("set_id").alias("b")).unionByName(close)
 
 
@@ -328,7 +350,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
 
     measured = staged(rows.mapInArrow(measure, "doc_id long, n_shingles long, set_id long, bits binary"), "sets")
     signed = rows.select("text").mapInArrow(sign, "bucket int, sign binary, who binary")
-    meetings = signed.groupBy("bucket").applyInArrow(_meetings, "meeting long, set_id long")
+    most = REGION
+    meetings = signed.groupBy("bucket").applyInArrow(
+        lambda t: _meetings(t, most), "meeting long, set_id long, many boolean"
+    )
     regions = components(_ties(meetings, measured, percent))
     first = measured.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     chosen = first.join(regions.withColumnsRenamed({"node": "set_id", "component": "region"}), "set_id")

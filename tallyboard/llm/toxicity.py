@@ -150,23 +150,34 @@ class Scorer:
         return np.clip(-np.expm1(np.bincount(text, clean, len(texts))), 0, 1)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 2000) -> tuple[list[str], list[int]]:
-    """Texts and labels to train on: at most ``most`` documents of each class, by a hash of
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 2000) -> DataFrame:
+    """Rows (doc_id, text, toxic) to train on: at most ``most`` documents of each class, by a hash of
     doc_id, and none over 50,000 characters.  The bound keeps training on one machine."""
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     by_hash = F.xxhash64("doc_id")
     some = [labels.where(F.col("toxic") == c).orderBy(by_hash, "doc_id").limit(most) for c in (0, 1)]
     chosen = F.broadcast(some[0].unionByName(some[1]))
-    rows = (
+    return (
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")
         .where("length(text) <= 50000")
         .groupBy("doc_id")
         .agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
-        .orderBy("doc_id")
-        .collect()
     )
-    return [r.text for r in rows], [int(r.toxic) for r in rows]
+
+
+def learned(sample: DataFrame) -> tuple[np.ndarray, float]:
+    """What ``train`` returns for a bounded sample.  One task trains, so that the driver only
+    holds the finished numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(t or "", int(c)) for b in batches for t, c in zip(b["text"].to_pylist(), b["toxic"].to_pylist(), strict=True)]
+        scores, bias = train([t for t, _ in rows], [c for _, c in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([scores.tobytes()], pa.binary()), pa.array([bias])], ["scores", "bias"])
+
+    ordered = sample.repartition(1).sortWithinPartitions("doc_id")
+    found = ordered.mapInArrow(run, "scores binary, bias double").head()
+    return (np.frombuffer(found.scores, np.float32), found.bias) if found else train([], [])
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -176,7 +187,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Only the text counts for a score.  A null text or one without words scores 0, and
     repeated rows score alike.
     """
-    model = train(*labelled_sample(docs, labels))
+    model = learned(labelled_sample(docs, labels))
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.llm.dealing import dealt, gathered
-from tallyboard.llm.words import mix, ragged_take, slices, split_words, window_hashes, word_hashes
+from tallyboard.llm.words import ragged_take, slices, split_words, window_hashes, word_hashes
 
 #: Words of the runs that edges meet by.
 ANCHOR = 5
@@ -57,11 +57,12 @@ def _paths(doc, tag, at, source, source_at) -> dict[str, np.ndarray]:
     }
 
 
-def _sourced(edge: np.ndarray, doc, tag, at) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sourced(run: np.ndarray, edge, doc, tag, at) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Edges that begin in a document with a smaller doc_id too, in order of document and
-    place, and the first source's doc_id and place for each."""
-    order = np.lexsort((at, doc, edge))
-    first = np.flatnonzero(np.concatenate([[True], edge[order][1:] != edge[order][:-1]]))
+    place, and the first source's doc_id and place for each.  Copies of an edge agree in its
+    own hash and in that of its run."""
+    order = np.lexsort((at, doc, edge, run))
+    first = _runs((run[order], 0), (edge[order], 0))
     head = np.repeat(order[first], np.diff(np.append(first, len(order))))
     later = doc[order] > doc[head]
     order, head = order[later], head[later]
@@ -73,9 +74,10 @@ def _meet(table: pa.Table) -> pa.Table:
     """Paths of one bucket's edges."""
     schema = pa.schema([("doc_id", pa.int64()), ("tag", pa.int32()), ("start", pa.int32()), ("n_edges", pa.int32()),
                         ("source_id", pa.int64()), ("source_start", pa.int32())])
-    run, doc = gathered(table, "run", np.uint64), gathered(table, "doc", np.int64)
-    tag, start = gathered(table, "tag", np.uint16), gathered(table, "start", np.int32)
-    size, edges = gathered(table, "size", np.uint8), gathered(table, "edges", np.uint32)
+    run, tag = gathered(table, "run", np.uint64), gathered(table, "tag", np.uint16)
+    doc = (gathered(table, "doc_high", np.int64) << 16) + gathered(table, "doc_low", np.uint16)
+    start = (gathered(table, "start_high", np.int16).astype(np.int32) << 16) + gathered(table, "start_low", np.uint16)
+    size, edges = gathered(table, "size", np.uint8), gathered(table, "edges", np.uint64)
     if not len(run):
         return schema.empty_table()
     # Most runs are in one document only.
@@ -88,10 +90,10 @@ def _meet(table: pa.Table) -> pa.Table:
         return schema.empty_table()
     n = size[own].astype(np.int64)
     begin = np.cumsum(size, dtype=np.int64)[own] - n
-    edge = mix(np.repeat(run[own], n) ^ (ragged_take(edges, begin, n).astype(np.uint64) << np.uint64(16)))
+    edge = ragged_take(edges, begin, n)
     at = np.repeat(start[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    doc, tag = np.repeat(doc[own], n), np.repeat(tag[own], n)
-    found, source, source_at = _sourced(edge, doc, tag, at)
+    run, doc, tag = np.repeat(run[own], n), np.repeat(doc[own], n), np.repeat(tag[own], n)
+    found, source, source_at = _sourced(run, edge, doc, tag, at)
     return pa.table(_paths(doc[found], tag[found], at[found], source, source_at), schema)
 
 
@@ -131,11 +133,14 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
             place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
             first = np.repeat(first, parts) + 255 * place
             size = np.diff(np.append(first, len(run)))
+            doc, start = part["doc_id"].to_numpy()[text[first]], at[first] - words.first[text[first]]
+            # High parts hardly change from one item to the next, so on their own they compress to
+            # nearly nothing.
             yield dealt(
-                buckets, run[first], size, run=run[first], doc=part["doc_id"].to_numpy()[text[first]],
+                buckets, run[first], size, run=run[first], doc_high=doc >> 16, doc_low=doc.astype(np.uint16),
                 tag=part["tag"].to_numpy()[text[first]].astype(np.uint16),
-                start=(at[first] - words.first[text[first]]).astype(np.int32),
-                size=size.astype(np.uint8), edges=(edge >> np.uint64(32)).astype(np.uint32),
+                start_high=(start >> 16).astype(np.int16), start_low=start.astype(np.uint16),
+                size=size.astype(np.uint8), edges=edge,
             )
 
     columns = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed")]
@@ -171,7 +176,9 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     rows = docs.select(*(F.col(f"`{c}`") for c in columns)).withColumn("tag", tag)
     graph = rows.where("doc_id IS NOT NULL").select("doc_id", "tag", "text").mapInArrow(
-        edges, "bucket int, run binary, doc binary, tag binary, start binary, size binary, edges binary"
+        edges,
+        "bucket int, run binary, doc_high binary, doc_low binary, tag binary, start_high binary, start_low binary, "
+        "size binary, edges binary",
     )
     paths = graph.groupBy("bucket").applyInArrow(_meet, _PATHS)
     paths = paths.groupBy(F.col("doc_id").alias("_doc"), F.col("tag").alias("_tag")).agg(

@@ -115,6 +115,13 @@ def test_repeats_are_cut_where_an_earlier_document_has_them(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_passages_whose_hashes_agree_in_half_their_bits_are_no_repeats(spark):
+    # Made up, so that the upper 32 bits of both passages' hashes are the same.
+    say = "the train to town leaves at noon from platform two with car "
+    docs = spark.createDataFrame([(1, say + "202653", None), (2, say + "297212", None)], SCHEMA)
+    assert _pairs(repeats.remove_repeats(docs), "doc_id", "n_removed") == [(1, 0), (2, 0)]
+
+
 def _groups(rows, percent, size):
     """(doc_id, size of its set, least doc_id of its group), from all pairs."""
     sets = []

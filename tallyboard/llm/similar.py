@@ -266,14 +266,16 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _nearest(members: pa.Table, pivots: pa.Table, reach: float) -> pa.Table:
-    """Members with the pivots whose regions they belong to or may have links into."""
+    """Members with the pivots whose regions they belong to or may have links into.  Pivots go
+    by their number (centre), since they may come in another order to each part of a region."""
+    number = pivots["centre"].to_numpy()
     centres = [np.frombuffer(b, np.uint64) for b in pivots["shingles"].to_pylist()]
     cells = []
     for raw in members["shingles"].to_pylist():
         own = np.frombuffer(raw, np.uint64)
         common = np.array([np.isin(own, c, assume_unique=True).sum() for c in centres])
         distance = 1 - common / (len(own) + np.array([len(c) for c in centres]) - common)
-        cells.append(np.flatnonzero(distance <= distance.min() + reach + 1e-9).tolist())
+        cells.append(number[distance <= distance.min() + reach + 1e-9].tolist())
     return members.select(["region", "set_id", "shingles"]).append_column("cells", pa.array(cells, pa.list_(pa.int32())))
 
 
@@ -285,11 +287,11 @@ def _split_regions(members: DataFrame, percent: int) -> DataFrame:
         return members
     parts = F.ceil(F.col("n") / REGION).cast("int")
     inside = members.join(large.withColumn("parts", parts), "region").withColumn("part", F.expr("pmod(set_id, parts)").cast("int"))
-    centre = F.expr(f"pmod(xxhash64(set_id), {PIVOTS})")
+    centre = F.expr(f"pmod(xxhash64(set_id), {PIVOTS})").cast("int")
     pivots = (
         inside.groupBy("region", "parts", centre.alias("centre"))
         .agg(F.min_by("shingles", "set_id").alias("shingles"))
-        .select(F.col("region").alias("around"), "shingles", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("of_part"))
+        .select(F.col("region").alias("around"), "centre", "shingles", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("of_part"))
     )
     reach = 2 * (100 - percent) / 100
     near = staged(

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -166,6 +167,14 @@ def test_similar_documents_among_shared_passages(spark, region, monkeypatch):
     assert _pairs(found, "doc_id", "n_shingles", "component_id") == want
 
 
+def test_pivots_keep_their_regions_in_any_order():
+    sets = [np.arange(i, i + 20, dtype=np.uint64).tobytes() for i in (0, 100, 200)]
+    members = pa.table({"region": [1, 1, 1], "set_id": [1, 2, 3], "shingles": sets})
+    pivots = pa.table({"centre": pa.array([5, 0, 3], pa.int32()), "shingles": sets})
+    for order in ([0, 1, 2], [2, 0, 1]):
+        assert similar._nearest(members, pivots.take(order), 0.4)["cells"].to_pylist() == [[5], [0], [3]]
+
+
 def test_quality_measures_and_verdicts(spark, docs, empty):
     judged = {r.doc_id: r for r in quality.judge_documents(docs).collect()}
     assert judged[11].n_repeat_words == 150 and judged[11].base_failed

@@ -3,8 +3,9 @@
 A word is the average of its character n-gram embeddings, a passage the average of its
 words, and a softmax over two classes scores the passage.  Embeddings and softmax are
 trained together.  A misspelling shares most n-grams with the word it stands for, so it
-scores alike although it was never seen.  A document is as toxic as its passages make it:
-one toxic passage is enough, and its score is 1 - product(1 - score of a passage).
+scores alike although it was never seen.  The odds of a document are the average odds of its
+passages: one clearly toxic passage is enough, but it must stand out the more, the more
+passages there are.  So a long document is not toxic for its length alone.
 """
 
 from __future__ import annotations
@@ -59,6 +60,17 @@ def _passages(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[:-1][text] + place * PASSAGE_WORDS, text
 
 
+def _pooled(odds: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log of the average odds of each text's passages, given as logs, and every passage's
+    share in it.  A text without passages has no odds at all."""
+    top = np.full(n_texts, -np.inf)
+    np.maximum.at(top, text, odds)
+    part = np.exp(odds - top[text])
+    total = np.bincount(text, part, n_texts)
+    count = np.bincount(text, minlength=n_texts)
+    return top + np.log(np.maximum(total, 1) / np.maximum(count, 1)), part / total[text]
+
+
 def _log_odds(text_word, n_words, grams, at, kept, label) -> np.ndarray:
     """Where training starts: how much likelier each n-gram is in toxic texts, drawn to 0
     where few texts have it."""
@@ -110,11 +122,9 @@ def train(
             length = np.diff(np.append(start, len(back)))
             mean = np.add.reduceat(vector[back], start, axis=0) / length[:, None]
             mean *= PASSAGE_WORDS
-            p = 1 / (1 + np.exp(-np.clip(mean @ weight + bias, -30, 30)))
-            clean = np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-6)), len(batch))  # log of no toxic passage
-            share = np.exp(clean) / np.maximum(1 - np.exp(clean), 1e-6)
-            slope = np.where(label[batch][text] == 1, -p * share[text], p)
-            slope *= np.where(label[batch][text] == 1, 1.0, 0.5) / len(batch)
+            odds, share = _pooled(mean @ weight + bias, text, len(batch))
+            p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+            slope = ((p - label[batch]) * np.where(label[batch] == 1, 1.0, 0.5))[text] * share / len(batch)
             grad_weight, grad_bias = slope @ mean, slope.sum()
             to_word = np.bincount(back, np.repeat(PASSAGE_WORDS * slope / length, length), len(own)) / n_grams[own]
             step = np.bincount(gram, np.repeat(to_word, per), BUCKETS)
@@ -146,8 +156,8 @@ class Scorer:
         if not len(start):
             return np.zeros(len(texts))
         mean = np.add.reduceat(score.astype(np.float64), start) / np.diff(np.append(start, len(score)))
-        clean = -np.logaddexp(0, mean + self._bias)
-        return np.clip(-np.expm1(np.bincount(text, clean, len(texts))), 0, 1)
+        odds, _ = _pooled(mean + self._bias, text, len(texts))
+        return np.exp(-np.logaddexp(0, -odds))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 2000) -> DataFrame:

@@ -206,6 +206,12 @@ def test_toxicity_finds_misspellings_of_words_it_learned(spark, empty):
     assert toxicity.score_documents(empty, labels.limit(0)).count() == 0
 
 
+def test_toxicity_does_not_grow_with_the_length_of_a_clean_text():
+    scorer = toxicity.Scorer(np.zeros(toxicity.BUCKETS, np.float32), -4.0)  # each passage is toxic with 2 percent
+    short, long, none = scorer.scores(pa.array(["stone " * 16, "stone " * 100_000, None]))
+    assert short == pytest.approx(long) and 0 < long < 0.5 and none == 0
+
+
 def test_fingerprints_and_next_documents(docs, empty):
     terms = fingerprints.lexicon(docs, most=0.9)
     prints = fingerprints.add_fingerprints(docs, terms, {"text": "print"}).collect()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyboard.llm.packing import pack_documents
 from tallyboard.llm.quality import keep_good_documents
 from tallyboard.llm.repeats import remove_repeats
-from tallyboard.llm.similar import similar_documents
+from tallyboard.llm.similar import similar_documents, with_set_ids
 from tallyboard.llm.staging import staged
 from tallyboard.llm.tokens import tokenizer_json
 from tallyboard.llm.toxicity import score_documents
@@ -32,9 +32,12 @@ def toxicity(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group that shares 80 percent of
-    its five-word shingles, and one of rows that are repeated."""
-    copies = similar_documents(docs, percent=80, size=5).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    its five-word shingles, and one of rows that are repeated.  Texts that share a doc_id are
+    judged each on its own."""
+    found = similar_documents(docs, percent=80, size=5)
+    copies = found.where("doc_id != component_id OR set_id != component_set").select("doc_id", "set_id").distinct()
+    kept = with_set_ids(docs, size=5).join(copies, ["doc_id", "set_id"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "set_id"]).select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyboard.llm.components import components
 from tallyboard.llm.dealing import dealt, gathered
@@ -311,6 +312,17 @@ def _split_regions(members: DataFrame, percent: int) -> DataFrame:
     return small.unionByName(tiles).unionByName(_split_regions(staged(split, "regions"), percent))
 
 
+def with_set_ids(docs: DataFrame, size: int = 5) -> DataFrame:
+    """docs (text and any other columns) with set_id, which texts with the same shingles share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (s for b in batches for s in slices(b, "text")):
+            ids = set_ids(*shingle_sets(part["text"], size)).view(np.int64)
+            yield part.append_column("set_id", pa.array(ids))
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("set_id", LongType())]))
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """Groups of documents (doc_id, text) linked by similar word shingles.
 
@@ -319,7 +331,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     or one without words has none and is linked with nothing.  Rows that repeat a doc_id each
     count.  Other columns are left out.
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
+    Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to; and,
+    since a doc_id may have several texts, set_id (see ``with_set_ids``) and component_set, the
+    set_id of the text that component_id stands for.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -367,16 +381,21 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     groups = components(linked).withColumnRenamed("node", "set_id")
     group = F.coalesce("component", "set_id")
     first = first.join(groups, "set_id", "left").select("set_id", "doc_id", group.alias("group"))
-    least = first.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    of_set = first.join(least, "group").select("set_id", "component_id")
+    least = first.groupBy("group").agg(
+        F.min("doc_id").alias("component_id"),
+        F.min_by("set_id", F.struct(F.isnull("doc_id"), "doc_id", "set_id")).alias("component_set"),
+    )
+    of_set = first.join(least, "group").select("set_id", "component_id", "component_set")
     return measured.join(of_set, "set_id").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "set_id",
+        "component_set",
     )
 
 
 def near_copy_groups(spark: SparkSession, location: str) -> DataFrame:
     """Every document with its group of near copies: 90 percent of three-word shingles."""
     docs = spark.read.parquet(f"{location}/documents.parquet")
-    return similar_documents(docs, percent=90, size=3)
+    return similar_documents(docs, percent=90, size=3).select("doc_id", "n_shingles", "component_id")

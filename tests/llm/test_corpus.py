@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from tallyboard.llm import byte_bpe, fingerprints, packing, quality, repeats, similar, token_counts, token_files, toxicity
 from tallyboard.llm.tokens import tokenizer_json
 from tallyboard.session import new_output_path
@@ -167,6 +168,14 @@ def test_similar_documents_among_shared_passages(spark, region, monkeypatch):
     assert _pairs(found, "doc_id", "n_shingles", "component_id") == want
 
 
+def test_near_duplicates_of_a_repeated_doc_id(spark):
+    first, other, third = (" ".join(f"{c}{i}" for i in range(100)) for c in "abc")
+    rows = [(1, first), (2, first + " more"), (2, other), (3, third), (3, third + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text[0]) for r in kept) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_pivots_keep_their_regions_in_any_order():
     sets = [np.arange(i, i + 20, dtype=np.uint64).tobytes() for i in (0, 100, 200)]
     members = pa.table({"region": [1, 1, 1], "set_id": [1, 2, 3], "shingles": sets})

@@ -1,9 +1,10 @@
 """Dashboard manifests: JSON text parsed and validated without schema inference.
 
 A manifest is ``{"id", "title", "description", "requiredResources": [{"url",
-"alias"}, ...]}``.  The text is parsed once into a VARIANT (strict JSON: malformed
-text, duplicate keys or trailing garbage give NULL), so every field's JSON type can be
-checked exactly - a title that is a number is not a title - before it is read.
+"alias"}, ...]}``.  Its fields are read as VARIANT values, so every field's JSON type can
+be checked exactly - a title that is a number is not a title - before it is used.  A key
+that an object repeats counts with its last value, and text after the object makes the
+manifest malformed.
 """
 
 from __future__ import annotations
@@ -38,10 +39,46 @@ def _field(v: Column, name: str, type_: str = "variant") -> Column:
     return F.try_variant_get(v, f"$.{name}", type_)
 
 
-def resource_entries(doc: Column) -> Column:
-    """requiredResources as an array of VARIANT entries; NULL when missing, JSON null
-    or not an array."""
-    return _field(doc, "requiredResources", "array<variant>")
+# JSON as its standard has it
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(content: Column) -> Column:
+    """The text is one JSON object and nothing else.
+
+    The parser stops at the end of a value.  So the text is read as the first of two elements
+    of an array; the second is a digest of the text, which the text cannot hold itself.
+    """
+    digest = F.sha2(content.cast("binary"), 256)
+    pair = F.from_json(F.concat(F.lit("["), content, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
+    alone = (F.size(pair) == 2) & (pair[1] == digest)
+    return F.coalesce(alone & F.ltrim(content, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+
+
+def manifest_fields(content: Column) -> Column:
+    """(title, description, entries) of a manifest object.  title is NULL unless it is a JSON
+    string, and entries, VARIANT values, unless requiredResources is an array."""
+    names = "title", "description", "requiredResources"
+    text = F.from_json(content, ", ".join(f"{n} string" for n in names), _STRICT)
+    typed = F.from_json(content, ", ".join(f"{n} variant" for n in names), _STRICT)
+
+    def is_text(name: str) -> Column:
+        # as text, "[]" and [] are the same
+        value = F.try_variant_get(typed[name], "$", "string")
+        return F.coalesce((_json_type(typed[name]) == "STRING") & (value == text[name]), F.lit(False))
+
+    array = F.when(~is_text("requiredResources"), text["requiredResources"])
+    # a VARIANT cannot hold an object that repeats a key, so such entries are read by field
+    by_field = F.transform(
+        F.from_json(array, "array<string>", _STRICT),
+        lambda entry: F.to_variant_object(F.from_json(entry, "url variant, alias variant", _STRICT)),
+    )
+    entries = F.coalesce(F.from_json(array, "array<variant>", _STRICT), by_field)
+    return F.struct(
+        F.when(is_text("title"), text["title"]).alias("title"),
+        text["description"].alias("description"),
+        F.when(F.ltrim(array, F.lit(" \t\r\n")).startswith("["), entries).alias("entries"),
+    )
 
 
 def entry_is_resource(entry: Column) -> Column:
@@ -61,16 +98,6 @@ def entry_as_resource(entry: Column) -> Column:
     )
 
 
-def _document(content: Column) -> Column:
-    """The text as JSON, NULL if it is malformed or anything follows its first value.
-
-    The parser stops at the end of a value, so the text is read as the first of exactly
-    two elements of an array."""
-    pair = F.try_parse_json(F.concat(F.lit("["), content, F.lit(",true]")))
-    alone = F.try_variant_get(pair, "$[1]", "boolean") & F.isnull(F.try_variant_get(pair, "$[2]", "variant"))
-    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
-
-
 def parse_manifests(files: DataFrame) -> DataFrame:
     """Validate every manifest file; one row per file.
 
@@ -82,24 +109,17 @@ def parse_manifests(files: DataFrame) -> DataFrame:
     and have NULL title, description and resources.  The manifest's own id is
     ignored.
     """
-    doc = _document(F.col("content"))
     staged = files.select(
-        manifest_folder(F.col("path")).alias("folder"), doc.alias("doc")
-    ).select(
-        "folder",
-        "doc",
-        resource_entries(F.col("doc")).alias("entries"),
-        _field(F.col("doc"), "title").alias("title_v"),
-    )
+        manifest_folder(F.col("path")).alias("folder"),
+        is_json_object(F.col("content")).alias("is_object"),
+        manifest_fields(F.col("content")).alias("m"),
+    ).select("folder", "is_object", "m.*")
     entries = F.col("entries")
     error = (
-        F.when(~_is_object(F.col("doc")), F.lit("malformed"))
+        F.when(~F.col("is_object"), F.lit("malformed"))
         .when(entries.isNull() | (F.size(entries) == 0), F.lit("no_resources"))
         .when(~F.forall(entries, entry_is_resource), F.lit("bad_resource"))
-        .when(
-            ~F.coalesce(_json_type(F.col("title_v")) == "STRING", F.lit(False)),
-            F.lit("no_title"),
-        )
+        .when(F.col("title").isNull(), F.lit("no_title"))
     )
     checked = staged.withColumn("error", error)
     valid = F.col("error").isNull()
@@ -107,8 +127,8 @@ def parse_manifests(files: DataFrame) -> DataFrame:
         "folder",
         valid.alias("is_valid"),
         "error",
-        F.when(valid, F.variant_get(F.col("title_v"), "$", "string")).alias("title"),
-        F.when(valid, _field(F.col("doc"), "description", "string")).alias("description"),
+        F.when(valid, F.col("title")).alias("title"),
+        F.when(valid, F.col("description")).alias("description"),
         F.when(valid, F.transform(entries, entry_as_resource))
         .cast(schemas.RESOURCES)
         .alias("resources"),
@@ -119,11 +139,11 @@ def declared_aliases(files: DataFrame) -> DataFrame:
     """Every (folder, position, alias, url) entry with a JSON-string url and alias,
     from manifests that are objects with an array requiredResources (other rules are
     not applied)."""
-    doc = _document(F.col("content"))
-    staged = files.select(
-        manifest_folder(F.col("path")).alias("folder"),
-        resource_entries(doc).alias("entries"),
-    ).where(F.col("entries").isNotNull())
+    staged = (
+        files.where(is_json_object(F.col("content")))
+        .select(manifest_folder(F.col("path")).alias("folder"), manifest_fields(F.col("content"))["entries"].alias("entries"))
+        .where(F.col("entries").isNotNull())
+    )
     exploded = staged.select("folder", F.posexplode("entries").alias("pos", "entry"))
     url = _field(F.col("entry"), "url")
     alias = _field(F.col("entry"), "alias")

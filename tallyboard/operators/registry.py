@@ -179,182 +179,6 @@ def lookup_registry_ids(
     return titles.join(registry.select("title", "id"), "title")
 
 
-# ------------------------------------------------------------------ publish batch
-
-
-def publish_targets(
-    deploy_requests: DataFrame,
-    manifest_files: DataFrame,
-    component_files: DataFrame,
-    registry: DataFrame,
-) -> DataFrame:
-    """One row per requested (folder, branch) with everything publishing needs.
-
-    Columns: folder, branch, requests, action, deploy_title, n_matches, n_incoming,
-    record_id, description, resources, content.  ``action`` is the first that applies
-    of 'invalid_manifest', 'missing_component', 'conflict', 'update', 'create'.
-    """
-    targets = deploys(deploy_requests).groupBy("folder", "branch").agg(
-        F.count(F.lit(1)).alias("requests")
-    )
-    manifests = load_manifests(manifest_files).select(
-        "folder", "is_valid", "title", "description", "resources"
-    )
-    components = load_components(component_files).select(
-        "folder", F.col("content"), F.lit(True).alias("has_component")
-    )
-    t = targets.join(manifests, "folder", "left").join(components, "folder", "left")
-    valid = F.coalesce(F.col("is_valid"), F.lit(False))
-    publishable = valid & F.col("has_component").isNotNull()
-    t = t.withColumn(
-        "deploy_title",
-        F.when(publishable, variant_title(F.col("title"), F.col("branch"))),
-    ).withColumn("publishable", publishable)
-
-    incoming = (
-        t.where("publishable")
-        .groupBy("deploy_title")
-        .agg(F.count(F.lit(1)).alias("n_incoming"))
-    )
-    held = registry.groupBy(F.col("title").alias("deploy_title")).agg(
-        F.count(F.lit(1)).alias("n_matches"), F.min("id").alias("record_id")
-    )
-    t = t.join(incoming, "deploy_title", "left").join(held, "deploy_title", "left")
-    n_matches = F.coalesce(F.col("n_matches"), F.lit(0).cast("bigint"))
-    action = (
-        F.when(~valid, F.lit("invalid_manifest"))
-        .when(~publishable, F.lit("missing_component"))
-        .when((F.col("n_incoming") > 1) | (n_matches > 1), F.lit("conflict"))
-        .when(n_matches == 1, F.lit("update"))
-        .otherwise(F.lit("create"))
-    )
-    return t.select(
-        "folder",
-        "branch",
-        "requests",
-        action.alias("action"),
-        "deploy_title",
-        F.when(F.col("publishable"), n_matches).alias("n_matches"),
-        "n_incoming",
-        F.col("record_id"),
-        "description",
-        "resources",
-        "content",
-    )
-
-
-def publish_outcomes(targets: DataFrame) -> DataFrame:
-    """Per requested (folder, branch): action, deploy title, matches, matched id."""
-    return targets.select(
-        "folder",
-        "branch",
-        "action",
-        "deploy_title",
-        "n_matches",
-        F.when(F.col("action") == "update", F.col("record_id")).alias("record_id"),
-        "requests",
-    )
-
-
-def key_match_count(targets: DataFrame) -> DataFrame:
-    """Per distinct incoming deploy title: publishable targets giving it, registry
-    records holding it, and the resulting action."""
-    return (
-        targets.where(F.col("deploy_title").isNotNull())
-        .groupBy(F.col("deploy_title").alias("title"))
-        .agg(F.count(F.lit(1)).alias("n_incoming"), F.first("n_matches").alias("n_matches"))
-        .select(
-            "title",
-            "n_incoming",
-            "n_matches",
-            F.when((F.col("n_incoming") == 1) & (F.col("n_matches") == 0), "create")
-            .when((F.col("n_incoming") == 1) & (F.col("n_matches") == 1), "update")
-            .otherwise("conflict")
-            .alias("action"),
-        )
-    )
-
-
-def _new_values(rows: DataFrame, id_col: Column) -> DataFrame:
-    return rows.select(
-        id_col.alias("id"),
-        F.col("deploy_title").alias("title"),
-        "description",
-        "content",
-        F.lit(1).cast("int").alias("api_version"),
-        F.col("resources").cast(schemas.RESOURCES).alias("required_resources"),
-    )
-
-
-def registry_inserts(targets: DataFrame) -> DataFrame:
-    """Records the batch creates: one per title whose action is 'create'."""
-    return _new_values(
-        targets.where(F.col("action") == "create"), new_record_id(F.col("deploy_title"))
-    )
-
-
-def registry_updates(targets: DataFrame) -> DataFrame:
-    """Records the batch updates, with their new values (id kept)."""
-    return _new_values(targets.where(F.col("action") == "update"), F.col("record_id"))
-
-
-def registry_conflicts(targets: DataFrame) -> DataFrame:
-    """Titles the batch refuses to write, with both counts and the folders giving them."""
-    return (
-        targets.where(F.col("action") == "conflict")
-        .groupBy(F.col("deploy_title").alias("title"))
-        .agg(
-            F.first("n_matches").alias("n_matches"),
-            F.first("n_incoming").alias("n_incoming"),
-            F.array_sort(F.collect_set("folder")).alias("folders"),
-        )
-    )
-
-
-def apply_publish(registry: DataFrame, targets: DataFrame) -> DataFrame:
-    """The registry records after the batch: updated records replaced in place,
-    created ones added, everything else untouched (published columns only)."""
-    updates = registry_updates(targets)
-    kept = registry.select(*RECORD_COLUMNS).join(
-        updates.select("id"), "id", "left_anti"
-    )
-    return kept.unionByName(updates).unionByName(registry_inserts(targets))
-
-
-def apply_publish_snapshot(
-    registry: DataFrame, targets: DataFrame, published_at: Column | None = None
-) -> DataFrame:
-    """The full registry table after the batch, for writing as the next snapshot.
-
-    Columns the input lacks are added as NULL.  Untouched records keep every
-    column.  Updated records keep their id, owner and
-    created_at and get ``published_at`` as updated_at; created records get no owner
-    and ``published_at`` as both timestamps.  ``published_at`` defaults to the
-    batch's local time (one value for the whole job).
-    """
-    stamp = (F.localtimestamp() if published_at is None else published_at).cast(
-        "timestamp_ntz"
-    )
-    full = registry.select(
-        *[
-            F.col(f.name) if f.name in registry.columns else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in schemas.REGISTRY.fields
-        ]
-    )
-    updates = registry_updates(targets)
-    kept = full.join(updates.select("id"), "id", "left_anti")
-    updated = updates.join(full.select("id", "owner", "created_at"), "id").select(
-        *RECORD_COLUMNS, "owner", "created_at", stamp.alias("updated_at")
-    )
-    created = registry_inserts(targets).select(
-        *RECORD_COLUMNS,
-        F.lit(None).cast("string").alias("owner"),
-        stamp.alias("created_at"),
-        stamp.alias("updated_at"),
-    )
-    return kept.unionByName(updated).unionByName(created)
-
-
 # ------------------------------------------------------------------ registry views
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyboard.operators import publishing as P
 from tallyboard.operators import registry as R
 from tallyboard.session import new_output_path
 from tallyboard.sources.csv_export import read_headerless_csv, write_headerless_csv
@@ -28,10 +29,13 @@ class RegistryTables:
         self.manifest_files = read_table(spark, location, "manifest_files")
         self.component_files = read_table(spark, location, "component_files")
 
-    def targets(self) -> DataFrame:
-        return R.publish_targets(
-            self.deploy_requests, self.manifest_files, self.component_files, self.registry
-        )
+    def plan(self) -> DataFrame:
+        """What publishing every requested target does."""
+        targets = P.requested_targets(self.deploy_requests)
+        return P.publish_plan(targets, self.manifest_files, self.component_files, self.registry)
+
+    def published(self, action: str) -> DataFrame:
+        return P.published_records(self.plan(), self.manifest_files, self.component_files, action)
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
@@ -98,48 +102,87 @@ def lookup_registry_ids(spark: SparkSession, location: str) -> DataFrame:
 
 
 def publish_outcomes(spark: SparkSession, location: str) -> DataFrame:
-    return R.publish_outcomes(RegistryTables(spark, location).targets())
+    return P.publish_outcomes(RegistryTables(spark, location).plan())
 
 
 def key_match_count(spark: SparkSession, location: str) -> DataFrame:
-    return R.key_match_count(RegistryTables(spark, location).targets())
+    return P.key_match_count(RegistryTables(spark, location).plan())
 
 
 def registry_inserts(spark: SparkSession, location: str) -> DataFrame:
-    return R.registry_inserts(RegistryTables(spark, location).targets())
+    return RegistryTables(spark, location).published("create")
 
 
 def registry_updates(spark: SparkSession, location: str) -> DataFrame:
-    return R.registry_updates(RegistryTables(spark, location).targets())
+    return RegistryTables(spark, location).published("update")
 
 
 def registry_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    return R.registry_conflicts(RegistryTables(spark, location).targets())
+    return P.registry_conflicts(RegistryTables(spark, location).plan())
 
 
 def publish_batch(
     registry: DataFrame,
-    deploy_requests: DataFrame,
+    targets: DataFrame,
     manifest_files: DataFrame,
     component_files: DataFrame,
     out: str,
 ) -> DataFrame:
-    """Publish one batch: write the outcome report (conflicts and skipped targets
-    included) and the new registry snapshot (full registry table) under ``out``;
+    """Publish one batch of targets (folder, branch): write what happens to each (conflicts and
+    skipped ones included) and the new registry snapshot (full registry table) under ``out``;
     return the snapshot's published columns."""
-    targets = R.publish_targets(deploy_requests, manifest_files, component_files, registry)
-    # Persist the targets once: the report and the snapshot both read them.
-    targets.write.mode("errorifexists").parquet(f"{out}/targets")
-    targets = registry.sparkSession.read.parquet(f"{out}/targets")
-    R.publish_outcomes(targets).write.mode("errorifexists").parquet(f"{out}/outcomes")
-    snapshot = write_snapshot(R.apply_publish_snapshot(registry, targets), f"{out}/registry")
+    plan = P.publish_plan(targets, manifest_files, component_files, registry)
+    # The plan is small and read several times: for the report, updates and inserts.
+    plan.write.mode("errorifexists").parquet(f"{out}/plan")
+    plan = registry.sparkSession.read.parquet(f"{out}/plan")
+    updates, inserts = (
+        P.published_records(plan, manifest_files, component_files, action) for action in ("update", "create")
+    )
+    snapshot = write_snapshot(P.apply_publish(registry, updates, inserts), f"{out}/registry")
     return snapshot.select(*R.RECORD_COLUMNS)
 
 
 def publish_dashboards(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     t = RegistryTables(spark, location)
     out = out or new_output_path(spark, "publish")
-    return publish_batch(t.registry, t.deploy_requests, t.manifest_files, t.component_files, out)
+    targets = P.requested_targets(t.deploy_requests)
+    snapshot = publish_batch(t.registry, targets, t.manifest_files, t.component_files, out)
+    P.publish_outcomes(spark.read.parquet(f"{out}/plan")).write.mode("errorifexists").parquet(f"{out}/outcomes")
+    return snapshot
+
+
+def publish_changed_dashboards(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Publish to main every dashboard whose files changed since its last deploy there, and
+    report what happened to each; writes the registry as a new snapshot."""
+    t = RegistryTables(spark, location)
+    out = out or new_output_path(spark, "publish-changed")
+    changed = P.changed_dashboards(t.manifest_files, t.component_files, t.deploy_requests)
+    publish_batch(t.registry, P.chosen_targets(changed), t.manifest_files, t.component_files, out)
+    return spark.read.parquet(f"{out}/plan").select("folder", "last_changed_at", "last_deployed_at", "action")
+
+
+def publish_selected_dashboards(
+    spark: SparkSession,
+    location: str,
+    folders: list[str] | None = None,
+    branch: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Publish the named folders (default: all that have a manifest) to main, or as previews of
+    a branch.  Writes the registry as a new snapshot, which is returned, and the folders that
+    were not published with their reason."""
+    t = RegistryTables(spark, location)
+    out = out or new_output_path(spark, "publish-selected")
+    if folders is None:
+        named = R.load_manifests(t.manifest_files).select("folder")
+    else:
+        named = spark.createDataFrame([(f,) for f in folders], "folder string")
+    snapshot = publish_batch(
+        t.registry, P.chosen_targets(named.distinct(), branch), t.manifest_files, t.component_files, out
+    )
+    refused = spark.read.parquet(f"{out}/plan").where("action NOT IN ('update', 'create')")
+    refused.select("folder", F.col("action").alias("reason")).write.parquet(f"{out}/not_published")
+    return snapshot
 
 
 def cleanup_preview_records(
@@ -157,15 +200,14 @@ def registry_changes(spark: SparkSession, location: str, out: str | None = None)
     and the counts per change kind."""
     t = RegistryTables(spark, location)
     out = out or new_output_path(spark, "cycle")
-    publish_batch(
-        t.registry, t.deploy_requests, t.manifest_files, t.component_files, f"{out}/publish"
-    )
+    targets = P.requested_targets(t.deploy_requests)
+    publish_batch(t.registry, targets, t.manifest_files, t.component_files, f"{out}/publish")
     published = spark.read.parquet(f"{out}/publish/registry")
     after = write_snapshot(
         R.cleanup_preview_records(published, t.deploy_requests), f"{out}/registry"
     )
-    targets = spark.read.parquet(f"{out}/publish/targets")
-    audit = R.registry_changes(t.registry, after, R.registry_updates(targets).select("id"))
+    updated = spark.read.parquet(f"{out}/publish/plan").where("action = 'update'")
+    audit = R.registry_changes(t.registry, after, updated.select(F.col("record_id").alias("id")))
     audit.write.mode("errorifexists").parquet(f"{out}/changes")
     audit = spark.read.parquet(f"{out}/changes")
     audit.groupBy("change").agg(F.count(F.lit(1)).alias("records")).write.mode(

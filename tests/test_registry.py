@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyboard.functions.text import strip_marked_runs
+from tallyboard.operators import publishing as P
 from tallyboard.operators import registry as R
 from tallyboard.plans import registry_jobs
 from tallyboard.sources import schemas
@@ -132,7 +133,7 @@ def test_components_only_for_own_file(spark):
     assert [tuple(r) for r in R.load_components(df).collect()] == [("a", "x\ny", 1)]
 
 
-def _targets(spark, reg, requests):
+def _plan(spark, reg, requests):
     mf = files(
         spark,
         [
@@ -144,7 +145,7 @@ def _targets(spark, reg, requests):
         ],
     )
     cf = files(spark, [(f"boards/{f}/{f}.tsx", "src") for f in ["fa", "fa2", "fb", "fc", "fc2"]])
-    return R.publish_targets(deploy_log(spark, requests), mf, cf, reg), mf, cf
+    return P.publish_plan(P.requested_targets(deploy_log(spark, requests)), mf, cf, reg), mf, cf
 
 
 BASE = [("1", "A"), ("2", "B"), ("3", "B"), ("4", "A:feat/x (Preview)"), ("5", "A:feat/xy (Preview)")]
@@ -163,25 +164,89 @@ BASE = [("1", "A"), ("2", "B"), ("3", "B"), ("4", "A:feat/x (Preview)"), ("5", "
 )
 def test_publish_actions(spark, requests, expect):
     reg = registry(spark, BASE)
-    targets, _, _ = _targets(spark, reg, requests)
-    got = {r["deploy_title"]: (r["action"], r["record_id"]) for r in R.publish_outcomes(targets).collect()}
+    plan, mf, cf = _plan(spark, reg, requests)
+    got = {r["deploy_title"]: (r["action"], r["record_id"]) for r in P.publish_outcomes(plan).collect()}
     assert got == expect
-    after = R.apply_publish(reg, targets)
+    after = P.apply_publish(reg, *(P.published_records(plan, mf, cf, a) for a in ("update", "create")))
     ids = sorted(r["id"] for r in after.collect())
     created = [t for t, (a, _) in expect.items() if a == "create"]
     assert len(ids) == len(BASE) + len(created)
     assert len(set(ids)) == len(ids)
 
 
+def _publish(spark, reg, log, mf, cf, out):
+    """One published batch: the whole new registry table."""
+    registry_jobs.publish_batch(reg, P.requested_targets(log), mf, cf, out)
+    return spark.read.parquet(f"{out}/registry")
+
+
 def test_publish_twice_changes_nothing(spark, scratch):
     reg = registry(spark, BASE)
     log = deploy_log(spark, [(1, "deploy", "fa2", None), (2, "deploy", "fa", "feat/x")])
-    _, mf, cf = _targets(spark, reg, [])
-    once = registry_jobs.publish_batch(reg, log, mf, cf, f"{scratch}/one")
-    twice = registry_jobs.publish_batch(once, log, mf, cf, f"{scratch}/two")
+    _, mf, cf = _plan(spark, reg, [])
+    once = _publish(spark, reg, log, mf, cf, f"{scratch}/one")
+    twice = _publish(spark, once, log, mf, cf, f"{scratch}/two")
+    assert once.where(F.col("updated_at") > F.lit(T0)).count() == 2
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
+def test_ids_stay_unique_when_records_are_renamed(spark, scratch):
+    reg = registry(spark, [])
+    log = deploy_log(spark, [(1, "deploy", "fa", None)])
+    _, mf, cf = _plan(spark, reg, [])
+    for n in range(3):
+        reg = _publish(spark, reg, log, mf, cf, f"{scratch}/{n}").withColumn(
+            "title", F.when(F.col("title") == "A", f"renamed {n}").otherwise(F.col("title"))
+        )
+    ids = [r.id for r in reg.collect()]
+    assert len(set(ids)) == 3 and all(re.fullmatch("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", i) for i in ids)
+
+
+def test_only_changed_dashboards_are_published(spark, scratch):
+    day = lambda n: T0 + dt.timedelta(days=n)
+    manifest = '{"title": "%s", "requiredResources": [{"url": "u", "alias": "x"}]}'
+    rows = [  # folder, day its manifest, component and notes changed
+        ("never", 1, 1, None), ("notes", 1, 1, 9), ("same", 5, 5, None), ("older", 1, 2, 3), ("preview", 7, 7, None),
+        ("bare", None, None, 4), ("twin", 1, 1, None), ("invalid", 9, 9, None),
+    ]
+    mf = [(f"boards/{f}/manifest.json", "[]" if f == "invalid" else manifest % f.replace("twin", "same"), day(m)) for f, m, _, _ in rows if m]
+    cf = [(f"boards/{f}/{f}.tsx", "src", day(c)) for f, _, c, _ in rows if c]
+    cf += [(f"boards/{f}/notes.md", "text", day(n)) for f, _, _, n in rows if n] + [("readme.md", "text", day(99))]
+    deploys = [("notes", None, 8), ("notes", "", 2), ("same", None, 5), ("older", "", 4), ("preview", None, 6), ("preview", "b", 8)]
+    log = [(i, "deploy", f, b, "sha", day(d)) for i, (f, b, d) in enumerate(deploys)] + [(9, "branch_deleted", None, "b", None, day(50))]
+    for name, data, schema in (
+        ("manifest_files", mf, schemas.TEXT_FILES),
+        ("component_files", cf, schemas.TEXT_FILES),
+        ("deploy_requests", log, schemas.DEPLOY_REQUESTS),
+    ):
+        spark.createDataFrame(data, schema).write.parquet(f"{scratch}/in/{name}.parquet")
+    registry(spark, [("1", "notes"), ("2", "preview"), ("3", "preview"), ("4", "same"), ("5", "other")]).write.parquet(f"{scratch}/in/registry.parquet")
+    found = registry_jobs.publish_changed_dashboards(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    # "same" did not change, so its twin updates the record of that title
+    want = {"never": "create", "notes": "update", "preview": "conflict", "bare": "invalid_manifest", "twin": "update", "invalid": "invalid_manifest"}
+    assert {r.folder: r.action for r in found} == want
+    times = {r.folder: (r.last_changed_at, r.last_deployed_at) for r in found}
+    assert times["notes"] == (day(9), day(8)) and times["preview"] == (day(7), day(6)) and times["never"] == (day(1), None)
+    after = {r.id: r.content for r in spark.read.parquet(f"{scratch}/out/registry").collect()}
+    assert len(after) == 6 and {i for i, content in after.items() if content == "src"} >= {"1", "4"}
+    assert after["2"] == after["3"] == after["5"] == "c"
+
+
+def test_selected_dashboards_are_published_to_one_branch(spark, scratch):
+    _, mf, cf = _plan(spark, registry(spark, BASE), [])
+    for name, table in (("manifest_files", mf), ("component_files", cf), ("registry", registry(spark, BASE))):
+        table.write.parquet(f"{scratch}/in/{name}.parquet")
+    deploy_log(spark, []).write.parquet(f"{scratch}/in/deploy_requests.parquet")
+    publish = registry_jobs.publish_selected_dashboards
+    after = publish(spark, f"{scratch}/in", ["fa", "fa", "fc", "gone"], "feat/x", f"{scratch}/out")
+    assert sorted(r.title for r in after.where("content = 'src'").collect()) == ["A:feat/x (Preview)", "C:feat/x (Preview)"]
+    refused = spark.read.parquet(f"{scratch}/out/not_published")
+    assert [tuple(r) for r in refused.collect()] == [("gone", "invalid_manifest")]
+    assert publish(spark, f"{scratch}/in", []).count() == len(BASE)
+    everything = publish(spark, f"{scratch}/in", None, "")  # "C" is the title of two folders
+    assert sorted(r.title for r in everything.where("content = 'src'").collect()) == ["A", "a"]
+
+
 def test_delete_branch_removes_only_its_preview(spark):
     reg = registry(spark, BASE + [("6", "A:team:feat/x (Preview)")])
     log = deploy_log(spark, [(1, "branch_deleted", None, "feat/x"), (2, "branch_deleted", None, "never")])
@@ -309,7 +374,7 @@ def test_publish_and_cycle_match_plain_python(spark, data_dir, scratch):
     rows = [r.asDict() for r in log.collect()]
     want, updated = _python_publish(before, rows, payloads)
 
-    got = registry_jobs.publish_batch(reg, log, mf, cf, f"{scratch}/pub").collect()
+    got = _publish(spark, reg, log, mf, cf, f"{scratch}/pub").collect()
     assert sorted(map(_canon, got)) == sorted(map(_canon, want))
     assert len({r["id"] for r in got}) == len(got)
 
@@ -335,8 +400,8 @@ def test_publish_and_cycle_match_plain_python(spark, data_dir, scratch):
 def test_publish_snapshot_keeps_registry_columns(spark, scratch):
     reg = registry(spark, BASE)
     log = deploy_log(spark, [(1, "deploy", "fa2", None), (2, "deploy", "fa", None)])
-    _, mf, cf = _targets(spark, reg, [])
-    registry_jobs.publish_batch(reg, log, mf, cf, f"{scratch}/pub")
+    _, mf, cf = _plan(spark, reg, [])
+    _publish(spark, reg, log, mf, cf, f"{scratch}/pub")
     snap = {r["id"]: r for r in spark.read.parquet(f"{scratch}/pub/registry").collect()}
     assert spark.read.parquet(f"{scratch}/pub/registry").columns == schemas.REGISTRY.fieldNames()
     assert snap["1"]["owner"] == "o" and snap["1"]["created_at"] == T0 and snap["1"]["updated_at"] > T0

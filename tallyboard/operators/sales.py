@@ -182,18 +182,26 @@ def revenue_by_category_from_sums(sums: DataFrame) -> DataFrame:
     ).orderBy(F.desc_nulls_last("revenue_m"), F.asc("category_name"))
 
 
-def revenue_by_country(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Headline figures per ship country (exact text, NULL its own row)."""
-    orders = order_totals(headers, details, "ship_country")
-    agg = orders.groupBy("ship_country").agg(
-        F.sum("revenue").alias("total"), F.count(F.lit(1)).alias("orders")
-    )
+def _revenue_by_place(headers: DataFrame, details: DataFrame, *place: str) -> DataFrame:
+    """Headline figures per ship place (exact text, NULL a value of its own)."""
+    orders = order_totals(headers, details, *place)
+    agg = orders.groupBy(*place).agg(F.sum("revenue").alias("total"), F.count(F.lit(1)).alias("orders"))
     return agg.select(
-        "ship_country",
+        *place,
         round_half_up(F.col("total"), 0).alias("revenue"),
         "orders",
         ratio(F.col("total"), F.col("orders"), 2).alias("avg_order_value"),
-    ).orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("ship_country"))
+    ).orderBy(F.desc_nulls_last("revenue"), *(F.asc_nulls_last(c) for c in place))
+
+
+def revenue_by_country(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Headline figures per ship country, largest revenue first."""
+    return _revenue_by_place(headers, details, "ship_country")
+
+
+def revenue_by_city(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Headline figures per ship country and city, largest revenue first."""
+    return _revenue_by_place(headers, details, "ship_country", "ship_city")
 
 
 def monthly_revenue_by_country(

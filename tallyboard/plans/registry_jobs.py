@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyboard.operators import declarations, version_control
 from tallyboard.operators import publishing as P
 from tallyboard.operators import registry as R
 from tallyboard.session import new_output_path
@@ -301,3 +302,42 @@ def resource_drift(spark: SparkSession, location: str) -> DataFrame:
 
 def preview_age_by_branch(spark: SparkSession, location: str) -> DataFrame:
     return R.preview_age_by_branch(RegistryTables(spark, location).registry)
+
+
+# ------------------------------------------------------ declarations and version control
+
+
+def table_lineage(spark: SparkSession, location: str) -> DataFrame:
+    t = RegistryTables(spark, location)
+    return declarations.table_lineage(t.component_files, t.manifest_files)
+
+
+def undeclared_aliases(spark: SparkSession, location: str) -> DataFrame:
+    t = RegistryTables(spark, location)
+    return declarations.undeclared_aliases(t.component_files, t.manifest_files)
+
+
+def declaration_mismatches(spark: SparkSession, location: str) -> DataFrame:
+    t = RegistryTables(spark, location)
+    return declarations.declaration_mismatches(t.component_files, t.manifest_files)
+
+
+def component_size_report(spark: SparkSession, location: str) -> DataFrame:
+    return declarations.component_size_report(RegistryTables(spark, location).component_files)
+
+
+def check_dashboards(spark: SparkSession, location: str) -> DataFrame:
+    t = RegistryTables(spark, location)
+    return declarations.check_dashboards(t.manifest_files, t.component_files, t.registry)
+
+
+def pull_published_dashboards(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Write a manifest and a component for each dashboard that only the registry has, as rows
+    of path and content, and return them by record."""
+    t = RegistryTables(spark, location)
+    out = out or new_output_path(spark, "pulled")
+    pulled = version_control.pull_published_dashboards(t.registry, t.manifest_files, t.component_files)
+    pulled.write.parquet(f"{out}/dashboards")
+    pulled = spark.read.parquet(f"{out}/dashboards")
+    version_control.pulled_files(pulled).write.parquet(f"{out}/files")
+    return pulled

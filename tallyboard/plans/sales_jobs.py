@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import month_spine_between, trunc_month
-from tallyboard.operators import quality, sales
+from tallyboard.operators import cube, quality, sales
+from tallyboard.session import new_output_path
 from tallyboard.sources.tables import DataAliases, sales_aliases
 
 # Reporting date of the dashboard: None means today (the session's current date).
@@ -76,6 +77,11 @@ def revenue_by_country(spark: SparkSession, location: str) -> DataFrame:
     return sales.revenue_by_country(t.headers, t.details)
 
 
+def revenue_by_city(spark: SparkSession, location: str) -> DataFrame:
+    t = SalesTables.at(spark, location)
+    return sales.revenue_by_city(t.headers, t.details)
+
+
 def monthly_revenue_by_country(
     spark: SparkSession, location: str, as_of=REPORT_AS_OF, months=12
 ) -> DataFrame:
@@ -205,3 +211,14 @@ def discount_depth_by_category(spark: SparkSession, location: str) -> DataFrame:
 def employee_monthly_kpis(spark: SparkSession, location: str) -> DataFrame:
     t = SalesTables.at(spark, location)
     return sales.employee_monthly_kpis(t.headers, t.details)
+
+
+def sales_cube(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Sales figures for every combination of month, country and category, with all subtotals,
+    as a table that drill-downs read instead of order lines.  The finest cells are written
+    beside it."""
+    t = SalesTables.at(spark, location)
+    out = out or new_output_path(spark, "sales-cube")
+    cube.sales_cells(t.headers, t.details, t.products, t.categories).write.parquet(f"{out}/cells")
+    cube.sales_cube(spark.read.parquet(f"{out}/cells")).write.parquet(f"{out}/cube")
+    return spark.read.parquet(f"{out}/cube")

@@ -35,16 +35,14 @@ def sales_kpis_stream(spark: SparkSession, location: str, base: str | None = Non
             publish=live_sales.kpis_from_totals,
         )
     )
-    latest = live_sales.latest_published(spark, base)
-    if latest is None:
-        latest = live_sales.kpis_from_totals(live_sales.latest_totals(spark, base))
-    return latest
+    return live_sales.kpis_from_totals(live_sales.latest_totals(spark, base))
 
 
 def monthly_revenue_stream(
     spark: SparkSession, location: str, as_of=REPORT_AS_OF, base: str | None = None
 ) -> DataFrame:
     base = base or new_output_path(spark, "live-sales")
+
     def trend(totals: DataFrame) -> DataFrame:
         return live_sales.monthly_from_totals(spark, totals, as_of)
 
@@ -57,10 +55,8 @@ def monthly_revenue_stream(
             publish=trend,
         )
     )
-    latest = live_sales.latest_published(spark, base)
-    if latest is None:
-        latest = trend(live_sales.latest_totals(spark, base))
-    return latest.orderBy("month")
+    # not the published table: a run without new rows may have another as_of
+    return trend(live_sales.latest_totals(spark, base))
 
 
 def revenue_by_category_stream(

@@ -1,25 +1,21 @@
 """Live sales figures while order headers and lines keep arriving.
 
-Lines may arrive long before or after their header, so no pair may ever be dropped
-for lateness.  Instead of a stream-stream join (which would keep every raw line in
-state), both streams are keyed by order and folded into one small state record per
-order: whether its header arrived (with its month and country) and the running sum
-and count of its line revenue.  Each batch emits, per order it touched, the change of
-that order's contribution to the figures (nothing until the order is paired).  Those
-deltas are summed per (month, country) into a compact totals snapshot - one row per
-month and country - from which the KPIs and the monthly trend are read.
-
-Revenue stays exact: decimals in the stream, Python ``Decimal`` in the state.
+Lines may arrive long before or after their header, so no pair may ever be dropped for
+lateness.  Each batch lands its headers, and its lines summed per order, in tables of its own.
+The orders that it touched are then looked up in what earlier batches landed, and the change
+of their contribution to the figures is added to one row per month and country.  KPIs and the
+monthly trend are read from these rows.
+
+All of this is joins and sums of built-in operators.  A batch that runs again after a failure
+writes its tables anew and starts from the totals of the batch before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyboard.functions.keys import parse_key
 from tallyboard.functions.money import line_revenue, millions, ratio, round_half_up
@@ -30,13 +26,14 @@ from tallyboard.functions.periods import (
     trailing_month_bounds,
     trunc_month,
 )
-from tallyboard.streaming import order_state
-from tallyboard.streaming.order_state import DELTA_SCHEMA, REVENUE, STATE_SCHEMA, track_order
 from tallyboard.streaming.snapshots import SnapshotLog
 
-# The state function runs in Python workers; ship its module with it so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(order_state)
+REVENUE = "decimal(38,5)"
+TOTALS = f"month string, ship_country string, revenue {REVENUE}, n_revenue bigint, orders bigint"
+LANDED = (
+    f"order_key bigint, is_header boolean, month string, ship_country string, revenue {REVENUE}, "
+    "n_revenue bigint, n_lines bigint, batch_id bigint"
+)
 
 
 def order_events(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -49,37 +46,68 @@ def order_events(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.lit(True).alias("is_header"),
         F.date_format(trunc_month(F.col("order_date")), "yyyy-MM-dd").alias("month"),
         "ship_country",
-        F.lit(None).cast(REVENUE).alias("revenue"),
     )
     ln = lines.select(
         parse_key(F.col("order_id"), "order_id").alias("order_key"),
         F.lit(False).alias("is_header"),
-        F.lit(None).cast("string").alias("month"),
-        F.lit(None).cast("string").alias("ship_country"),
-        line_revenue(F.col("unit_price"), F.col("quantity"), F.col("discount"))
-        .cast(REVENUE)
-        .alias("revenue"),
+        line_revenue(F.col("unit_price"), F.col("quantity"), F.col("discount")).cast(REVENUE).alias("revenue"),
+    )
+    return h.unionByName(ln, allowMissingColumns=True)
+
+
+def summed_by_order(events: DataFrame) -> DataFrame:
+    """One row per order for its header, and one for the sums of its lines."""
+    return events.groupBy("order_key", "is_header").agg(
+        F.max("month").alias("month"),
+        F.max("ship_country").alias("ship_country"),
+        F.sum("revenue").cast(REVENUE).alias("revenue"),
+        F.count("revenue").alias("n_revenue"),
+        F.count_if(~F.col("is_header")).alias("n_lines"),
+    )
+
+
+def contribution_changes(landed: DataFrame, batch_id: int) -> DataFrame:
+    """Per month and country: how the orders that a batch touched changed (revenue, n_revenue,
+    orders).  An order counts from the batch on that brings the second of header and lines.
+
+    landed: the rows of summed_by_order of all batches so far.  Order keys rise with time, so
+    the range of the batch's keys lets the scan of earlier batches skip most files and row groups.
+    """
+    new = landed.where(F.col("batch_id") == batch_id)
+    bounds = new.agg(F.min("order_key"), F.max("order_key")).head()
+    earlier = landed.where((F.col("batch_id") < batch_id) & F.col("order_key").between(*bounds))
+    known = earlier.join(new.select("order_key").distinct(), "order_key", "left_semi")
+    before = F.col("batch_id") < batch_id
+    orders = new.unionByName(known).groupBy("order_key").agg(
+        F.max("month").alias("month"),
+        F.max("ship_country").alias("ship_country"),
+        *(
+            figure
+            for name, when in (("old", before), ("new", F.lit(True)))
+            for figure in (
+                (F.count_if(when & F.col("is_header")) * F.sum(F.when(when, F.col("n_lines"))) > 0).alias(f"{name}_paired"),
+                F.sum(F.when(when, F.col("revenue"))).alias(f"{name}_revenue"),
+                F.sum(F.when(when, F.col("n_revenue"))).alias(f"{name}_n_revenue"),
+            )
+        ),
     )
-    return h.unionByName(ln)
-
-
-def contribution_deltas(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per touched paired order and batch: change of (revenue, revenue count, orders)
-    for its (month, country)."""
-    return order_events(headers, lines).groupBy("order_key").applyInPandasWithState(
-        track_order,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+
+    def change(figure: str):
+        part = lambda name: F.when(F.col(f"{name}_paired"), F.coalesce(f"{name}_{figure}", F.lit(0))).otherwise(0)
+        return F.sum(part("new") - part("old"))
+
+    became = F.col("new_paired").cast("int") - F.coalesce("old_paired", F.lit(False)).cast("int")
+    return orders.where("new_paired").groupBy("month", "ship_country").agg(
+        change("revenue").cast(REVENUE).alias("revenue"),
+        change("n_revenue").alias("n_revenue"),
+        F.sum(became).alias("orders"),
     )
 
 
-def merge_totals(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Totals per (month, country) after adding a batch's deltas (union + sum, so
+def merge_totals(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Totals per (month, country) after adding a batch's changes (union + sum, so
     NULL month and NULL country group like any other value)."""
-    d = deltas.select("month", "ship_country", "revenue", "n_revenue", "orders")
-    both = d if previous is None else previous.unionByName(d)
+    both = changes if previous is None else previous.unionByName(changes)
     return both.groupBy("month", "ship_country").agg(
         F.sum("revenue").cast(REVENUE).alias("revenue"),
         F.sum("n_revenue").alias("n_revenue"),
@@ -94,20 +122,22 @@ def start_totals_stream(
     base: str,
     publish: Callable[[DataFrame], DataFrame] | None = None,
 ):
-    """Run the per-order state over both streams until the available input is
-    consumed; totals snapshots go to ``<base>/totals``.  When ``publish`` is given,
-    each batch also commits ``publish(totals)`` - the figure as it stands after that
-    batch - to ``<base>/published``.  Returns the query."""
+    """Follow both streams until the available input is consumed; totals snapshots go to
+    ``<base>/totals``.  When ``publish`` is given, each batch also commits ``publish(totals)`` -
+    the figure as it stands after that batch - to ``<base>/published``.  Returns the query."""
     log = SnapshotLog(spark, f"{base}/totals")
     published = SnapshotLog(spark, f"{base}/published")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.commit(batch_id, merge_totals(log.previous(batch_id), batch))
+        rows = summed_by_order(batch).sortWithinPartitions("order_key")
+        rows.write.mode("overwrite").parquet(f"{base}/orders/batch_id={batch_id}")
+        landed = spark.read.schema(LANDED).parquet(f"{base}/orders")
+        log.commit(batch_id, merge_totals(log.previous(batch_id), contribution_changes(landed, batch_id)))
         if publish is not None:
             published.commit(batch_id, publish(log.read(batch_id)))
 
     return (
-        contribution_deltas(headers, lines)
+        order_events(headers, lines)
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
@@ -115,16 +145,9 @@ def start_totals_stream(
     )
 
 
-def latest_published(spark: SparkSession, base: str) -> DataFrame | None:
-    """The figure committed by the last batch (None before the first batch)."""
-    return SnapshotLog(spark, f"{base}/published").latest()
-
-
 def latest_totals(spark: SparkSession, base: str) -> DataFrame:
     totals = SnapshotLog(spark, f"{base}/totals").latest()
-    if totals is None:
-        return spark.createDataFrame([], DELTA_SCHEMA)
-    return totals
+    return spark.createDataFrame([], TOTALS) if totals is None else totals
 
 
 def kpis_from_totals(totals: DataFrame) -> DataFrame:

@@ -146,6 +146,42 @@ def test_live_trend_takes_late_lines(spark, data_dir, scratch):
     )
     assert shown[-1] == rows(batch)
     assert shown[0] != shown[-1]
+    # nothing new, but another reporting date
+    again = stream_jobs.monthly_revenue_stream(spark, land, as_of="2026-03-31", base=base)
+    tables = [read_table(spark, src, t) for t in ("order_headers", "order_details")]
+    assert rows(again) == rows(sales.monthly_revenue(spark, *tables, "2026-03-31"))
+
+
+def test_live_totals_equal_the_batch_figures_after_every_batch(spark, data_dir, scratch):
+    """Headers and lines in random parts; each batch's totals are those of the rows so far."""
+    import random
+
+    import pyarrow as pa
+
+    src = os.path.join(data_dir, "odd")
+    land = os.path.join(scratch, "in")
+    os.makedirs(land)
+    rng = random.Random(7)
+    for n in range(3):
+        for table in ("order_headers", "order_details"):
+            t = pq.read_table(os.path.join(src, f"{table}.parquet"))
+            parts = [random.Random(i).randrange(3) for i in range(t.num_rows)]
+            own = [i for i, part in enumerate(parts) if part == n]
+            rng.shuffle(own)
+            pq.write_table(t.take(pa.array(own)), os.path.join(land, f"{table}-{n:04d}.parquet"))
+        live = stream_jobs.sales_kpis_stream(spark, land, base=f"{scratch}/job")
+        so_far = [spark.read.parquet(f"{land}/{t}-*.parquet") for t in ("order_headers", "order_details")]
+        assert rows(live) == rows(sales.sales_kpis(*so_far))
+
+
+def test_live_figures_need_no_python_workers(spark, data_dir):
+    from tallyboard.streaming import live_sales
+
+    src = os.path.join(data_dir, "sf0.001")
+    events = live_sales.order_events(read_table(spark, src, "order_headers"), read_table(spark, src, "order_details"))
+    landed = live_sales.summed_by_order(events).selectExpr("*", "order_key % 3 AS batch_id")
+    changes = live_sales.merge_totals(None, live_sales.contribution_changes(landed, 2))
+    assert "Python" not in changes._jdf.queryExecution().executedPlan().toString()
 
 
 def test_live_registry_late_deletion_and_redeploy(spark, data_dir, scratch):

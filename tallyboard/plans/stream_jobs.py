@@ -93,15 +93,7 @@ def deploy_requests_stream(
     spark: SparkSession, location: str, base: str | None = None
 ) -> DataFrame:
     base = base or new_output_path(spark, "live-registry")
-    registry = read_table(spark, location, "registry")
-    _run(
-        live_registry.start_registry_stream(
-            spark,
-            stream_table(spark, location, "deploy_requests"),
-            registry,
-            read_table(spark, location, "manifest_files"),
-            read_table(spark, location, "component_files"),
-            base,
-        )
-    )
-    return live_registry.current_registry(spark, base, registry)
+    tables = (read_table(spark, location, t) for t in ("registry", "manifest_files", "component_files"))
+    publisher = live_registry.RegistryStream(spark, *tables, base)
+    _run(publisher.start(stream_table(spark, location, "deploy_requests")))
+    return publisher.current_registry()

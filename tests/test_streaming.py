@@ -213,3 +213,59 @@ def test_live_registry_late_deletion_and_redeploy(spark, data_dir, scratch):
         read_table(spark, src, "component_files"),
     )
     assert rows(live) == rows(replay)
+
+
+def _replay(spark, location):
+    tables = ("registry", "deploy_requests*", "manifest_files", "component_files")
+    return R.replay_deploy_log(*(spark.read.parquet(f"{location}/{t}.parquet") for t in tables))
+
+
+def test_live_registry_takes_files_that_changed_between_runs(spark, data_dir, scratch):
+    """Runs with other files each: half of the folders at first, then all with edited sources,
+    then the same without new events."""
+    src = os.path.join(data_dir, "odd")
+    land, base = os.path.join(scratch, "in"), os.path.join(scratch, "job")
+    os.makedirs(land)
+    put([(os.path.join(land, "registry.parquet"), pq.read_table(os.path.join(src, "registry.parquet")))])
+    events = stage(src, "deploy_requests", land, 2)
+    whole = {t: pq.read_table(os.path.join(src, f"{t}.parquet")) for t in ("manifest_files", "component_files")}
+
+    def put_files(manifests, edit):
+        content = [f"{text}// {edit}" for text in whole["component_files"]["content"].to_pylist()]
+        at = whole["component_files"].schema.get_field_index("content")
+        edited = whole["component_files"].set_column(at, "content", [content])
+        put([(f"{land}/manifest_files.parquet", manifests), (f"{land}/component_files.parquet", edited)])
+
+    seen = set()
+    for part, manifests, edit in (
+        (events[:1], whole["manifest_files"].slice(0, whole["manifest_files"].num_rows // 2), "one"),
+        (events[1:], whole["manifest_files"], "two"),
+        ([], whole["manifest_files"], "three"),
+    ):
+        put_files(manifests, edit)
+        put(part)
+        live = rows(stream_jobs.deploy_requests_stream(spark, land, base=base))
+        assert live == rows(_replay(spark, land))
+        seen.add(str(live))
+    assert len(seen) == 3
+
+
+def test_a_batch_rewrites_only_the_partitions_of_its_titles(spark, data_dir, scratch):
+    from tallyboard.streaming.live_registry import PartitionedRegistry
+
+    src = os.path.join(data_dir, "odd")
+    land, base = os.path.join(scratch, "in"), os.path.join(scratch, "job")
+    os.makedirs(land)
+    for t in ("registry", "manifest_files", "component_files"):
+        put([(os.path.join(land, f"{t}.parquet"), pq.read_table(os.path.join(src, f"{t}.parquet")))])
+    log = pq.read_table(os.path.join(src, "deploy_requests.parquet"))
+    folder = R.folder_payloads(*(read_table(spark, src, t) for t in ("manifest_files", "component_files"))).head().folder
+    own = [i for i, f in enumerate(log["folder"].to_pylist()) if f == folder][:1] or [0]
+    pq.write_table(log.slice(0, 50), os.path.join(land, "deploy_requests-0000.parquet"))
+    stream_jobs.deploy_requests_stream(spark, land, base=base)
+    store = PartitionedRegistry(spark, f"{base}/registry")
+    before, _ = store.state()
+    pq.write_table(log.take(own), os.path.join(land, "deploy_requests-0001.parquet"))
+    stream_jobs.deploy_requests_stream(spark, land, base=base)
+    after, _ = store.state()
+    assert len(before) > 10 and len({b for b in after if after[b] != before.get(b)}) == 1

@@ -30,6 +30,27 @@ def line_revenue(unit_price: Column, quantity: Column, discount: Column) -> Colu
     return unit_price * quantity * (_one() - discount)
 
 
+def revenue_sum(unit_price: Column, quantity: Column, discount: Column) -> Column:
+    """The sum of line_revenue over a group, exact, as decimal(38,5).
+
+    Sums of 64-bit integers are faster than decimal ones, and most of all in groups of a few
+    lines.  Revenue in whole 0.00001 is cents x quantity x thousandths.  That product is added
+    up in three parts, so that neither a line nor a sum comes near 64 bits, and the parts are
+    only put together once for each group.
+    """
+    cents = (unit_price * 100).cast("bigint")
+    factor = quantity.cast("bigint") * (F.lit(1000) - discount * 1000).cast("bigint")
+    upper = F.shiftright(cents, 20) * factor  # in 2^20 units
+    lower = cents.bitwiseAND((1 << 20) - 1) * factor
+    parts = {
+        1 << 44: F.shiftright(upper, 24),
+        1 << 20: upper.bitwiseAND((1 << 24) - 1) + F.shiftright(lower, 20),
+        1: lower.bitwiseAND((1 << 20) - 1),
+    }
+    units = [F.sum(part).cast("decimal(19,0)") * F.lit(Decimal(weight)) for weight, part in parts.items()]
+    return ((units[0] + units[1] + units[2]) * F.lit(Decimal("0.00001"))).cast("decimal(38,5)")
+
+
 def as_sum(total: Column) -> Column:
     """Narrow a decimal sum to the working sum type (fails loudly on overflow)."""
     return total.cast(SUM_TYPE)

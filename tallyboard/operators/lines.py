@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.keys import parse_key
-from tallyboard.functions.money import line_revenue
+from tallyboard.functions.money import line_revenue, revenue_sum
 
 
 def parsed_lines(details: DataFrame, *extra: str) -> DataFrame:
@@ -33,10 +33,12 @@ def parsed_lines(details: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def per_order(lines: DataFrame) -> DataFrame:
+def per_order(details: DataFrame) -> DataFrame:
     """Lines aggregated per order key: revenue sum (NULL if all NULL) and line count."""
-    return lines.groupBy("order_key").agg(
-        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("n_lines")
+    key = parse_key(F.col("order_id"), "order_id").alias("order_key")
+    return details.groupBy(key).agg(
+        revenue_sum(F.col("unit_price"), F.col("quantity"), F.col("discount")).alias("revenue"),
+        F.count(F.lit(1)).alias("n_lines"),
     )
 
 
@@ -46,7 +48,7 @@ def order_totals(headers: DataFrame, details: DataFrame, *header_cols: str) -> D
     Columns: order_id, the requested header columns, n_lines, revenue (decimal sum).
     Headers are unique by order_id, so every row is a distinct paired order.
     """
-    totals = per_order(parsed_lines(details))
+    totals = per_order(details)
     h = headers.select("order_id", *header_cols)
     return h.join(totals, h["order_id"] == totals["order_key"], "inner").drop("order_key")
 

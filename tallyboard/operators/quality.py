@@ -99,7 +99,7 @@ def revenue_reconciliation(
     Both checks run on per-key pre-aggregates (per order, per product), so the line
     table is scanned twice but each shuffle carries one row per key.
     """
-    orders = per_order(parsed_lines(details))
+    orders = per_order(details)
     h = headers.select("order_id", F.lit(True).alias("has_header"))
     by_order = orders.join(h, orders["order_key"] == h["order_id"], "left").agg(
         F.sum("revenue").alias("all_lines"),

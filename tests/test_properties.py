@@ -1,14 +1,16 @@
 """Property checks of the Column helpers against plain-Python statements of the same
 rules, over many generated values per Spark job."""
 
+import random
 import re
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyboard.functions.formatting import compact_currency, millions_label
+from tallyboard.functions.money import revenue_sum
 from tallyboard.functions.text import strip_marked_runs
 
 
@@ -63,3 +65,27 @@ def test_strip_marked_runs_matches_python(spark, marker, values):
     got = [r[0] for r in df.select(strip_marked_runs(F.col("t"), marker)).collect()]
     pattern = re.compile(re.escape(marker) + r"[^\n]*\n")
     assert got == [pattern.sub("", v) for v in values]
+
+
+def test_revenue_sums_are_exact_for_any_size(spark):
+    """Integer parts against Python decimals: totals beyond 64 bits, returns, and NULL factors."""
+    rng = random.Random(9)
+    top = Decimal("9999999999.99")
+    lines = [(0, top, 2**31 - 1, Decimal(0)), (0, top, 2**31 - 1, Decimal("0.001")), (0, top, -(2**31), Decimal("0.25"))]
+    lines += [(0, Decimal("0.01"), 1, Decimal("0.999")), (1, None, 1, Decimal(0)), (2, Decimal(1), -3, None), (2, Decimal("5.55"), -3, Decimal("0.1"))]
+    lines += [(3, top, 2**31 - 1, Decimal(0))] * 50
+    for _ in range(2000):
+        price = Decimal(rng.randrange(10 ** rng.randint(1, 12))) / 100
+        quantity = rng.randrange(-(2 ** rng.randint(1, 31)), 2 ** rng.randint(1, 31))
+        lines.append((rng.randrange(4, 9), price, quantity, Decimal(rng.randrange(1001)) / 1000))
+    df = spark.createDataFrame(lines, "k int, p decimal(12,2), q int, d decimal(4,3)")
+    found = {r.k: r.total for r in df.groupBy("k").agg(revenue_sum(F.col("p"), F.col("q"), F.col("d")).alias("total")).collect()}
+    with localcontext() as context:
+        context.prec = 60
+        want = {}
+        for k, *factors in lines:
+            want.setdefault(k, [])
+            if None not in factors:
+                want[k].append(factors[0] * factors[1] * (1 - factors[2]))
+        assert found == {k: sum(v) if v else None for k, v in want.items()}
+    assert found[3] * 10**5 > 2**63

@@ -6,15 +6,14 @@ only the partitions of its window.
 
 Besides the published columns, the table stores ``has_header`` (a line whose order
 has no header and a line whose header has a NULL date and a NULL country look the
-same otherwise) and the partition column ``order_month`` ('yyyy-MM', NULL for no
-date).  Revenue is stored as DOUBLE; a line revenue has at most 15 significant
-digits, so casting it back to decimal recovers the exact value and every sum below
-is exact.
+same otherwise), the partition column ``order_month`` ('yyyy-MM', NULL for no date) and
+``exact_revenue``.  The sums below read that decimal, since a DOUBLE does not hold the
+revenue of a line with a very large price exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.keys import parse_key
@@ -55,10 +54,10 @@ def curated_lines(
         parse_key(F.col("order_id"), "order_id").alias("order_key"),
         parse_key(F.col("product_id"), "product_id").alias("product_key"),
         line_revenue(F.col("unit_price"), F.col("quantity"), F.col("discount"))
-        .cast("double")
-        .alias("revenue"),
+        .cast(LINE_REVENUE)
+        .alias("exact_revenue"),
         "loaded_at",
-    )
+    ).withColumn("revenue", F.col("exact_revenue").cast("double"))
     h = headers.select(
         F.col("order_id").alias("order_key"),
         "order_date",
@@ -73,6 +72,7 @@ def curated_lines(
         .join(c, "category_id", "left")
         .select(
             *FACT_COLUMNS,
+            "exact_revenue",
             F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header"),
             month_key(trunc_month(F.col("order_date"))).alias("order_month"),
         )
@@ -95,16 +95,12 @@ def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _exact_revenue() -> Column:
-    return F.col("revenue").cast(LINE_REVENUE)
-
-
 def sales_kpis_from_fact(fact: DataFrame) -> DataFrame:
     """The headline figures from the fact table (same row as from the raw tables)."""
     orders = (
         fact.where("has_header")
         .groupBy("order_key", "ship_country")
-        .agg(F.sum(_exact_revenue()).alias("revenue"))
+        .agg(F.sum("exact_revenue").alias("revenue"))
     )
     return kpis_from_orders(orders)
 
@@ -120,7 +116,7 @@ def monthly_revenue_from_fact(
         & F.col("has_header")
     )
     by_month = window.groupBy(F.to_date(F.col("order_month"), "yyyy-MM").alias("month")).agg(
-        F.sum(_exact_revenue()).alias("revenue")
+        F.sum("exact_revenue").alias("revenue")
     )
     return (
         month_spine(spark, first, last)
@@ -139,6 +135,6 @@ def revenue_by_category_from_fact(fact: DataFrame) -> DataFrame:
     sums = (
         fact.where(F.col("category_name").isNotNull())
         .groupBy("category_name")
-        .agg(F.sum(_exact_revenue()).alias("revenue"))
+        .agg(F.sum("exact_revenue").alias("revenue"))
     )
     return revenue_by_category_from_sums(sums)

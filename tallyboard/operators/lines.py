@@ -58,3 +58,10 @@ def paired_lines(headers: DataFrame, details: DataFrame, *header_cols: str) -> D
     lines = parsed_lines(details)
     h = headers.select("order_id", *header_cols)
     return lines.join(h, lines["order_key"] == h["order_id"], "inner")
+
+
+def selected_order_totals(headers: DataFrame, details: DataFrame, *header_cols: str) -> DataFrame:
+    """The rows of ``order_totals`` without n_lines, for headers that a filter has selected: only
+    their lines are summed.  The join deals the lines by order, so the sums need no shuffle."""
+    names = headers.select("order_id", *header_cols).columns
+    return paired_lines(headers, details, *header_cols).groupBy(*names).agg(F.sum("revenue").alias("revenue"))

@@ -159,20 +159,16 @@ def duplicate_order_lines(details: DataFrame) -> DataFrame:
 def padded_line_keys(details: DataFrame) -> DataFrame:
     """Key texts that differ from the plain decimal form of their integer.
 
-    The filter runs before grouping, so only the few odd texts are shuffled.
+    One scan finds those of both columns, and only the few odd texts are shuffled.
     """
-    parts = []
-    for column in ("order_id", "product_id"):
-        key = parse_key(F.col(column), column)
-        odd = details.select(F.col(column).alias("raw"), key.alias("key")).where(
-            F.col("raw") != plain_key_text(F.col("key"))
+    keys = F.array(
+        *(
+            F.struct(F.lit(c).alias("column"), F.col(c).alias("raw"), parse_key(F.col(c), c).alias("key"))
+            for c in ("order_id", "product_id")
         )
-        parts.append(
-            odd.groupBy("raw", "key").agg(F.count(F.lit(1)).alias("lines")).select(
-                F.lit(column).alias("column"), "raw", "key", "lines"
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    )
+    odd = details.select(F.inline(F.filter(keys, lambda k: k["raw"] != plain_key_text(k["key"]))))
+    return odd.groupBy("column", "raw", "key").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def country_spelling_variants(headers: DataFrame) -> DataFrame:
@@ -187,12 +183,9 @@ def country_spelling_variants(headers: DataFrame) -> DataFrame:
             "normal", F.lower(F.regexp_replace("ship_country", r"(?U)^\s+|\s+$", ""))
         )
     )
-    shared = (
-        per_text.groupBy("normal")
-        .agg(F.count(F.lit(1)).alias("spellings"))
-        .where(F.col("spellings") > 1)
-        .select("normal")
-    )
-    return per_text.join(shared, "normal", "left_semi").select(
-        "ship_country", "normal", "orders"
+    spellings = per_text.groupBy("normal").agg(F.collect_list(F.struct("ship_country", "orders")).alias("texts"))
+    return (
+        spellings.where(F.size("texts") > 1)
+        .select("normal", F.inline("texts"))
+        .select("ship_country", "normal", "orders")
     )

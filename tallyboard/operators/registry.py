@@ -391,7 +391,10 @@ def replay_events(
         F.col("content").alias("new_content"),
     )
     changes = F.col("new_folder").isNotNull()
-    return stored.unionByName(created).join(p, "new_folder", "left").select(
+    # Records that stay as they are have no folder.  A key of their own, which is no folder's
+    # name, spreads them evenly over the join's tasks.
+    records = stored.unionByName(created).withColumn("key", F.coalesce("new_folder", F.concat(F.lit("/"), "id")))
+    return records.join(p.withColumnRenamed("new_folder", "key"), "key", "left").select(
         "id",
         "title",
         F.when(changes, F.col("new_description")).otherwise(F.col("description")).alias("description"),

@@ -20,7 +20,7 @@ from tallyboard.functions.periods import (
     trailing_month_bounds,
     trunc_month,
 )
-from tallyboard.operators.lines import order_totals, paired_lines, parsed_lines
+from tallyboard.operators.lines import order_totals, paired_lines, parsed_lines, selected_order_totals
 from tallyboard.operators.ranking import dense_rank_desc
 
 
@@ -55,7 +55,7 @@ def sales_kpis_for_period(headers: DataFrame, details: DataFrame, start, stop) -
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(stop).cast("timestamp_ntz")
     h = headers.where((F.col("order_date") >= lo) & (F.col("order_date") < hi))
-    return kpis_from_orders(order_totals(h, details, "ship_country"))
+    return kpis_from_orders(selected_order_totals(h, details, "ship_country"))
 
 
 def sales_kpis_as_loaded(headers: DataFrame, details: DataFrame, cutoff) -> DataFrame:
@@ -77,26 +77,12 @@ def approx_distinct(col, lg_k: int = 16) -> Column:
 
 
 def sales_kpis_approx(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Headline figures with a sketch-based order count.
+    """Headline figures whose counts may be approximate.
 
-    Lines take the same pre-aggregated path as the exact figures (summed per order
-    map-side, then joined to headers), so the join shuffles one row per order rather
-    than every line; the orders are then counted with a mergeable HLL sketch instead
-    of a distinct aggregate.  Revenue is exact.  Ship countries are few, so they are
-    counted exactly (the partial aggregate per country is tiny).
+    Revenue needs one row per order anyway, and counting these rows costs nothing.  So all
+    figures are exact; a sketch would only add work.
     """
-    orders = order_totals(headers, details, "ship_country")
-    agg = orders.agg(
-        F.sum("revenue").alias("total"),
-        approx_distinct(F.col("order_id")).alias("total_orders"),
-        F.count_distinct("ship_country").alias("countries"),
-    )
-    return agg.select(
-        round_half_up(F.col("total"), 0).alias("total_revenue"),
-        F.col("total_orders"),
-        ratio(F.col("total"), F.col("total_orders"), 2).alias("avg_order_value"),
-        F.col("countries"),
-    )
+    return sales_kpis(headers, details)
 
 
 def _window_pairs(headers: DataFrame, details: DataFrame, as_of, months: int, *cols: str):
@@ -204,6 +190,11 @@ def revenue_by_city(headers: DataFrame, details: DataFrame) -> DataFrame:
     return _revenue_by_place(headers, details, "ship_country", "ship_city")
 
 
+def _by_month(figures: list[str]) -> Column:
+    """Rows of one group as a map from month to a struct of figures."""
+    return F.map_from_entries(F.collect_list(F.struct("month", F.struct(*figures))))
+
+
 def monthly_revenue_by_country(
     headers: DataFrame, details: DataFrame, as_of=None, months: int = 12
 ) -> DataFrame:
@@ -211,31 +202,21 @@ def monthly_revenue_by_country(
     pairs in the window (NULL country included), zeros where empty."""
     first, last = trailing_month_bounds(as_of, months)
     h = headers.where(in_months(F.col("order_date"), first, last))
-    orders = order_totals(
+    orders = selected_order_totals(
         h, details, trunc_month(F.col("order_date")).alias("month"), "ship_country"
     )
     cells = orders.groupBy("month", "ship_country").agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    # The month x country grid is generated per country, not by a cross join.
-    grid = (
-        cells.select("ship_country")
-        .distinct()
-        .select(
-            "ship_country",
-            F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"),
-        )
-    )
-    # NULL country is a country of its own, so the grid matches cells null-safely.
-    g, c = grid.alias("g"), cells.alias("c")
-    on = (F.col("g.month") == F.col("c.month")) & F.col("g.ship_country").eqNullSafe(
-        F.col("c.ship_country")
-    )
-    return g.join(c, on, "left").select(
-        month_key(F.col("g.month")).alias("month"),
-        F.col("g.ship_country").alias("ship_country"),
-        F.coalesce(millions(F.col("c.revenue"), 2), F.lit(0.0)).alias("revenue_m"),
-        F.coalesce(F.col("c.orders"), F.lit(0).cast("bigint")).alias("orders"),
+    # Gaps are filled from each country's own months, so the lines are read once.
+    by_country = cells.groupBy("ship_country").agg(_by_month(["revenue", "orders"]).alias("cells"))
+    spine = F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month")
+    cell = F.col("cells")[F.col("month")]
+    return by_country.select("ship_country", "cells", spine).select(
+        month_key(F.col("month")).alias("month"),
+        "ship_country",
+        F.coalesce(millions(cell["revenue"], 2), F.lit(0.0)).alias("revenue_m"),
+        F.coalesce(cell["orders"], F.lit(0).cast("bigint")).alias("orders"),
     )
 
 
@@ -284,20 +265,18 @@ def monthly_kpis(headers: DataFrame, details: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("ship_country").alias("countries"),
     )
-    spine = month_spine_between(
-        cells.agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    )
-    return (
-        spine.join(cells, "month", "left")
-        .select(
-            month_key(F.col("month")).alias("month"),
-            F.coalesce(round_half_up(F.col("total"), 0), F.lit(0.0)).alias("revenue"),
-            F.coalesce(F.col("orders"), F.lit(0).cast("bigint")).alias("orders"),
-            ratio(F.col("total"), F.col("orders"), 2).alias("avg_order_value"),
-            F.coalesce(F.col("countries"), F.lit(0).cast("bigint")).alias("countries"),
-        )
-        .orderBy("month")
-    )
+    # At most one row per month, so that they fit in one map and the lines are read once.
+    figures = ["total", "orders", "countries"]
+    history = cells.agg(F.min("month").alias("first"), F.max("month").alias("last"), _by_month(figures).alias("cells"))
+    spine = F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
+    cell = {name: F.col("cells")[F.col("month")][name] for name in figures}
+    return history.select("cells", spine).select(
+        month_key(F.col("month")).alias("month"),
+        F.coalesce(round_half_up(cell["total"], 0), F.lit(0.0)).alias("revenue"),
+        F.coalesce(cell["orders"], F.lit(0).cast("bigint")).alias("orders"),
+        ratio(cell["total"], cell["orders"], 2).alias("avg_order_value"),
+        F.coalesce(cell["countries"], F.lit(0).cast("bigint")).alias("countries"),
+    ).orderBy("month")
 
 
 def revenue_by_product(details: DataFrame, products: DataFrame) -> DataFrame:
@@ -315,6 +294,7 @@ def revenue_by_product(details: DataFrame, products: DataFrame) -> DataFrame:
             F.sum("quantity").alias("units"),
             F.sum("revenue").alias("revenue"),
         )
+        .checkpoint()  # for the total, the ranking and the rows
     )
     total = per_product.agg(F.sum("revenue")).scalar()
     named = per_product.join(
@@ -363,19 +343,19 @@ def late_revenue_by_month(headers: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def monthly_orders_approx(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Approximate distinct orders and ordering customers per month (HyperLogLog
-    sketches, exact while a month is small).
+    """Distinct orders per month, and approximately how many customers placed them
+    (HyperLogLog sketches, exact while a month is small).
 
-    Headers are kept when some line refers to them (a semi join), so no per-order
-    state is built; the per-month sketches merge map-side.
+    Lines shrink to one key per order before the shuffle.  Each header that some line refers to
+    is one order, so orders are counted exactly; the per-month sketches merge map-side.
     """
-    keys = parsed_lines(details).select("order_key")
+    keys = parsed_lines(details).select("order_key").distinct()
     h = headers.where(F.col("order_date").isNotNull())
     paired = h.join(keys, h["order_id"] == keys["order_key"], "left_semi")
     return (
         paired.groupBy(month_key(trunc_month(F.col("order_date"))).alias("month"))
         .agg(
-            approx_distinct(F.col("order_id")).alias("orders"),
+            F.count(F.lit(1)).alias("orders"),
             approx_distinct(F.col("customer_code")).alias("customers"),
         )
         .orderBy("month")

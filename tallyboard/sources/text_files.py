@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def plain_path(file_path: Column) -> Column:
+    """A file's path as it was written.  Spark reports paths as URLs, where a space is '%20'."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
+
 def read_whole_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: (path, content) with the file's whole text.
 
@@ -16,7 +21,7 @@ def read_whole_text(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("recursiveFileLookup", "true")
         .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+        .select(plain_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("content"))
     )
 
 
@@ -31,7 +36,7 @@ def read_dashboard_files(spark: SparkSession, root: str) -> DataFrame:
         spark.read.option("recursiveFileLookup", "true")
         .text(base, wholetext=True)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            plain_path(F.col("_metadata.file_path")).alias("file_path"),
             F.col("value").alias("content"),
             F.col("_metadata.file_modification_time").alias("ts"),
         )

@@ -247,6 +247,21 @@ def test_selected_dashboards_are_published_to_one_branch(spark, scratch):
     assert sorted(r.title for r in everything.where("content = 'src'").collect()) == ["A", "a"]
 
 
+def test_counts_conflicts_and_lookups_of_a_batch(spark):
+    requests = [(1, "deploy", "fa", None), (2, "deploy", "fa", "feat/x"), (3, "deploy", "fb", ""), (4, "deploy", "fc", None)]
+    requests += [(5, "deploy", "fc2", None), (6, "deploy", "fa2", None), (7, "deploy", "gone", None), (8, "deploy", "fa", None)]
+    reg = registry(spark, BASE)
+    plan, mf, _ = _plan(spark, reg, requests)
+    counts = {r.title: (r.n_incoming, r.n_matches, r.action) for r in P.key_match_count(plan).collect()}
+    assert counts == {
+        "A": (1, 1, "update"), "A:feat/x (Preview)": (1, 1, "update"), "B": (1, 2, "conflict"), "C": (2, 0, "conflict"), "a": (1, 0, "create"),
+    }
+    conflicts = {r.title: (r.n_matches, r.n_incoming, r.folders) for r in P.registry_conflicts(plan).collect()}
+    assert conflicts == {"B": (2, 1, ["fb"]), "C": (0, 2, ["fc", "fc2"])}
+    found = R.lookup_registry_ids(deploy_log(spark, requests), mf, reg).collect()
+    assert sorted(map(tuple, found)) == [("A", "1"), ("A:feat/x (Preview)", "4"), ("B", "2"), ("B", "3")]
+
+
 def test_delete_branch_removes_only_its_preview(spark):
     reg = registry(spark, BASE + [("6", "A:team:feat/x (Preview)")])
     log = deploy_log(spark, [(1, "branch_deleted", None, "feat/x"), (2, "branch_deleted", None, "never")])
@@ -420,6 +435,7 @@ def test_dashboard_tree_reads_like_the_file_tables(spark, scratch):
         "boards/a/manifest.json": '{"title": "A", "requiredResources": [{"url": "u", "alias": "x"}]}',
         "boards/a/a.tsx": "import x;\r\nexport const REQUIRED_DATABASES = [];\r\nrest",
         "boards/a/notes.md": "no newline at the end",
+        "boards/my board+50%/ü%20é.md": "odd names",
     }
     for rel, text in texts.items():
         os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)

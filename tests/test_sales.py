@@ -333,3 +333,11 @@ def test_employee_monthly_kpis(spark):
         [(7, "2024-01", 15.0, 2, 7.5, 2), (7, "2024-02", 3.0, 1, 3.0, 1), (None, "2024-02", 2.0, 1, 2.0, 1)],
         key=str,
     )
+
+
+def test_month_spine_has_both_ends(spark):
+    from tallyboard.functions.periods import month_spine, trailing_month_bounds
+
+    spine = lambda as_of, months: [r.month.isoformat() for r in month_spine(spark, *trailing_month_bounds(as_of, months)).collect()]
+    assert spine("2024-02-29", 3) == ["2023-12-01", "2024-01-01", "2024-02-01"]
+    assert spine("2024-03-01", 1) == ["2024-03-01"] and len(spine("2024-12-31", 12)) == 12

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -71,10 +72,11 @@ def lexicon(docs: DataFrame, least: float = 0.001, most: float = 0.1) -> np.ndar
 
 def fingerprints(texts: pa.Array, terms: np.ndarray) -> list[str]:
     """Two hexadecimal digits for each part of the lexicon (``terms``), "00" where the text
-    has no term in it."""
+    has no term in it.  All terms of a text count if the lexicon has none of them."""
     text, term = _terms(texts)
     at = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
     known = terms[at] == term if len(terms) else np.zeros(len(term), bool)
+    known |= np.bincount(text[known], minlength=len(texts))[text] == 0
     text, term = text[known], term[known]
     out = np.zeros((len(texts), RATES * PARTS), np.uint8)
     for part in range(RATES * PARTS):
@@ -96,12 +98,22 @@ def add_fingerprints(docs: DataFrame, terms: np.ndarray, columns: dict[str, str]
 
     Equal texts get equal fingerprints.  A null text counts as an empty one, whose
     fingerprint is all zeros.  Text columns are left out of the result, other columns stay.
+    Where a further column repeats the first one of the row below, as the next document's text
+    does, that row's fingerprint is taken.
     """
     others = [f for f in docs.schema if f.name not in columns and f.name not in columns.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in slices(b, next(iter(columns)))):
-            found = [pa.array(fingerprints(part[c], terms), pa.string()) for c in columns]
+            first, *further = columns
+            prints = fingerprints(part[first], terms)
+            found = [pa.array(prints, pa.string())]
+            for column in further:
+                same = pc.fill_null(pc.equal(part[column].slice(0, len(part) - 1), part[first].slice(1)), False)
+                below = np.append(same.to_numpy(zero_copy_only=False), False)
+                own = iter(fingerprints(part[column].filter(pa.array(~below)), terms))
+                values = [prints[i + 1] if known else next(own) for i, known in enumerate(below.tolist())]
+                found.append(pa.array(values, pa.string()))
             yield pa.RecordBatch.from_arrays([*(part[f.name] for f in others), *found], [*(f.name for f in others), *columns.values()])
 
     return docs.mapInArrow(run, StructType([*others, *(StructField(c, StringType()) for c in columns.values())]))
@@ -141,7 +153,7 @@ def with_next(docs: DataFrame) -> DataFrame:
         F.transform(F.filter(guest, lambda g: g["key"] == F.col("key")), lambda g: F.struct(g["part"].alias("part"), F.lit(True).alias("guest"))),
     )
     dealt_out = rows.select("doc_id", "text", "key", F.inline(homes)) if before else rows.withColumn("guest", F.lit(False))
-    in_order = dealt_out.repartition(n, "part").sortWithinPartitions("part", "guest", F.desc("key"), "text")
+    in_order = dealt_out.repartitionById(n, "part").sortWithinPartitions("part", "guest", F.desc("key"), "text")
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None

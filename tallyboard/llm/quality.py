@@ -13,6 +13,8 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.llm.columns import free_prefix
+
 # Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 # A value that several steps need is bound by transform(array(value), name -> ...)[0], so
 # that it is computed once per text.  Window hashes are sorted with their positions, equal
@@ -128,12 +130,13 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     base rule.  Columns of docs that have the name of a measure are kept."""
     found = measures()
     order = order_rules(docs.select("text"), {"base": base_rule(found)} | rules(found))
-    cheap = {f"_{name}": measure for name, measure in found.items() if name != "n_repeat_words"}
-    columns = {name[1:]: F.col(name) for name in cheap} | {"n_repeat_words": found["n_repeat_words"]}
+    own = free_prefix(docs)
+    cheap = {f"{own}{name}": measure for name, measure in found.items() if name != "n_repeat_words"}
+    columns = {name.removeprefix(own): F.col(name) for name in cheap} | {"n_repeat_words": found["n_repeat_words"]}
     verdict = first_rejection(order, {"base": base_rule(columns)} | rules(columns))
     # explode keeps a row whose array has one element.  A plain filter would be moved below
     # the measures, and each rule would compute them anew.
-    kept = F.explode(F.when(verdict.isNull(), F.array(F.lit(True)))).alias("_kept")
+    kept = F.explode(F.when(verdict.isNull(), F.array(F.lit(True)))).alias(f"{own}kept")
     return docs.withColumns(cheap).select("*", kept).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.llm.columns import free_prefix
 from tallyboard.llm.dealing import dealt, gathered
 from tallyboard.llm.words import ragged_take, slices, split_words, window_hashes, word_hashes
 
@@ -114,6 +115,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     span = window - ANCHOR + 1
     # Tells rows with the same doc_id apart, should there be any.
     tag = F.expr("cast(xxhash64(text) & 65535 AS int)")
+    own = free_prefix(docs)
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in slices(b, "text")):
@@ -149,7 +151,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         for part in (s for b in batches for s in slices(b, "text")):
             words = split_words(part["text"])
             count = np.diff(words.first)
-            paths = part["paths"]
+            paths = part[f"{own}paths"]
             of = np.repeat(np.arange(len(part)), np.diff(paths.offsets.to_numpy()))
             flat = paths.flatten()
             start = words.first[of] + flat.field("start").to_numpy()
@@ -174,19 +176,20 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 [*columns, "kept_text", "n_words", "n_removed"],
             )
 
-    rows = docs.select(*(F.col(f"`{c}`") for c in columns)).withColumn("tag", tag)
-    graph = rows.where("doc_id IS NOT NULL").select("doc_id", "tag", "text").mapInArrow(
+    rows = docs.select(*(F.col(f"`{c}`") for c in columns)).withColumn(f"{own}tag", tag)
+    graph = rows.where("doc_id IS NOT NULL").select("doc_id", F.col(f"{own}tag").alias("tag"), "text").mapInArrow(
         edges,
         "bucket int, run binary, doc_high binary, doc_low binary, tag binary, start_high binary, start_low binary, "
         "size binary, edges binary",
     )
     paths = graph.groupBy("bucket").applyInArrow(_meet, _PATHS)
-    paths = paths.groupBy(F.col("doc_id").alias("_doc"), F.col("tag").alias("_tag")).agg(
-        F.collect_list(F.struct("start", "n_edges")).alias("paths")
+    paths = paths.groupBy(F.col("doc_id").alias(f"{own}doc"), F.col("tag").alias(f"{own}tag_of")).agg(
+        F.collect_list(F.struct("start", "n_edges")).alias(f"{own}paths")
     )
-    found = rows.join(paths, (F.col("doc_id") == F.col("_doc")) & (F.col("tag") == F.col("_tag")), "left")
+    same = (F.col("doc_id") == F.col(f"{own}doc")) & (F.col(f"{own}tag") == F.col(f"{own}tag_of"))
+    found = rows.join(paths, same, "left")
     none = F.expr("cast(array() AS array<struct<start: int, n_edges: int>>)")
-    found = found.select(*(F.col(f"`{c}`") for c in columns), F.coalesce("paths", none).alias("paths"))
+    found = found.select(*(F.col(f"`{c}`") for c in columns), F.coalesce(f"{own}paths", none).alias(f"{own}paths"))
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in columns)
     return found.mapInArrow(cut, f"{out}, kept_text string, n_words long, n_removed long")
 

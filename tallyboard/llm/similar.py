@@ -313,7 +313,9 @@ def _split_regions(members: DataFrame, percent: int) -> DataFrame:
 
 
 def with_set_ids(docs: DataFrame, size: int = 5) -> DataFrame:
-    """docs (text and any other columns) with set_id, which texts with the same shingles share."""
+    """docs (text and any other columns) with set_id, which texts with the same shingles share.
+    A column of docs with this name is replaced."""
+    docs = docs.drop("set_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in slices(b, "text")):

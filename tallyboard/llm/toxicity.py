@@ -195,9 +195,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     labels (doc_id, toxic 0 or 1) are what the model learns from; see ``labelled_sample``.
     Only the text counts for a score.  A null text or one without words scores 0, and
-    repeated rows score alike.
+    repeated rows score alike.  A column of docs named toxicity is replaced.
     """
     model = learned(labelled_sample(docs, labels))
+    docs = docs.drop("toxicity")
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions and round trips, on rows made up here:
 nulls in every column, empty and long texts, repeated rows and an extra column."""
 
+import hashlib
 import random
 import zlib
 
@@ -12,6 +13,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 import corpus_pipeline
 from tallyboard.llm import byte_bpe, fingerprints, packing, quality, repeats, similar, token_counts, token_files, toxicity
 from tallyboard.llm.tokens import tokenizer_json
+from tallyboard.llm.words import mix, split_words, word_hashes
 from tallyboard.session import new_output_path
 
 SCHEMA = "doc_id long, text string, n_words string"
@@ -221,6 +223,54 @@ def test_toxicity_does_not_grow_with_the_length_of_a_clean_text():
     assert short == pytest.approx(long) and 0 < long < 0.5 and none == 0
 
 
+def _term_hash(term):
+    words = split_words(pa.array([term]))
+    return int(word_hashes(words)[0])
+
+
+def _mixed(x):
+    return int(mix(np.array([x % 2**64], np.uint64))[0])
+
+
+def _print(text, terms):
+    """A fingerprint the long way round: part by part, and term by term."""
+    own = {_term_hash(w.translate({c: c + 32 for c in range(65, 91)})) for w in _split(text)}
+    own = own & terms or own
+    out = []
+    for part in range(fingerprints.RATES * fingerprints.PARTS):
+        hashes = [_mixed(term + (part + 1) * 0x9E3779B97F4A7C15) for term in own]
+        inside = [h for h in hashes if h < 2 ** (63 - part // fingerprints.PARTS)]
+        out.append(_mixed(sum(map(_mixed, inside))) % 255 + 1 if inside else 0)
+    return bytes(out).hex()
+
+
+def test_fingerprint_stability_equals_a_plain_version(spark, scratch):
+    rng = random.Random(12)
+    say = lambda n: " ".join(f"w{int(rng.random() ** 3 * 200)}" for _ in range(n))
+    texts = {i * 3: t for i, t in enumerate([None, "", "Unique", "é😀x", *(say(rng.randint(1, 60)) for _ in range(40))])}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    terms = set(fingerprints.lexicon(docs).tolist())
+    found = {r.doc_id: r for r in fingerprints.fingerprint_stability(spark, scratch).collect()}
+    order = sorted(texts, reverse=True)
+
+    def alike(a, b):
+        pairs = [(a[i : i + 2], b[i : i + 2]) for i in range(0, len(a), 2)]
+        filled = [p for p in pairs if p != ("00", "00")]
+        return 1.0 if a == b else sum(x == y for x, y in filled) / max(1, len(filled))
+
+    for doc_id, following in zip(order, order[1:] + order[:1]):
+        text, after = texts[doc_id] or "", texts[following] or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + after[:half]
+        prints = [_print(t, terms) for t in (text, edited, after)]
+        r = found[doc_id]
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (r.fingerprint, r.edited_fingerprint) == tuple(prints[:2])
+        assert r.near_edited == pytest.approx(alike(*prints[:2])) and r.near_next == pytest.approx(alike(prints[0], prints[2]))
+    assert len(found) == len(texts) and found[6].fingerprint != found[9].fingerprint
+
+
 def test_fingerprints_and_next_documents(docs, empty):
     terms = fingerprints.lexicon(docs, most=0.9)
     prints = fingerprints.add_fingerprints(docs, terms, {"text": "print"}).collect()
@@ -228,6 +278,8 @@ def test_fingerprints_and_next_documents(docs, empty):
     for r in prints:
         by.setdefault(r.doc_id, r.print)
     assert by[8] == by[9] != by[13] and set(by[0]) == {"0"}
+    for doc_id, text, _ in _rows():
+        assert by[doc_id] == _print(text, set(terms.tolist())) or doc_id == 3
     rows = sorted((r for r in _rows() if r[0] != 3), key=lambda r: -(2**63) if r[0] is None else r[0], reverse=True)
     following = _pairs(fingerprints.with_next(docs.where("doc_id IS NULL OR doc_id != 3")), "doc_id", "next_text")
     want = [(r[0], rows[(k + 1) % len(rows)][1] or "") for k, r in enumerate(rows)]

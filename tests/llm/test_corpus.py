@@ -59,6 +59,32 @@ def test_packing_places_every_id_once_without_padding(docs, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_packing_keeps_documents_in_long_pieces(spark):
+    rng = random.Random(5)
+    texts = ["a " * rng.choice([3, 20, 90, 150, 200, 400, 700, 1500, 5000]) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = packing.pack_documents(docs, tokenizer_json("word_bpe_49k.json"), capacity=512).collect()
+    places = {}
+    for r in rows:
+        places.setdefault(r.doc_id, []).append((r.start, r.length))
+    for i, text in enumerate(texts):
+        own = sorted(places[i])
+        assert [s for s, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))]
+        assert sum(n for _, n in own) == len(text) // 2 + 1
+    by_sequence = {}
+    for r in rows:
+        by_sequence.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    full = 0
+    for own in map(sorted, by_sequence.values()):
+        assert [o for o, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))]
+        full += sum(n for _, n in own) == 512
+    tokens = sum(len(t) // 2 + 1 for t in texts)
+    assert full == tokens // 512 and sorted(by_sequence) == list(range(full + (tokens % 512).bit_count()))
+    # No document is cut into many pieces: its whole sequences, the rest, and a few cuts.
+    needed = sum(-(-(len(t) // 2 + 1) // 512) for t in texts)
+    assert len(rows) < 1.5 * needed
+
+
 def test_token_files_read_back_in_document_order(spark, docs, empty):
     file = tokenizer_json("word_bpe_49k.json")
     encode = Tokenizer.from_str(file).encode

@@ -8,10 +8,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from tallyboard.llm.words import ragged_take
 
 
+def bucket_count(spark: SparkSession, items: int, most: int) -> int:
+    """Buckets for so many items: about ``most`` in each at any size of the input, and a few
+    buckets for every shuffle partition where that gives more."""
+    return max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-items // most))
+
+
 def dealt(buckets: int, key: np.ndarray, counts: np.ndarray | None = None, **arrays: np.ndarray) -> pa.RecordBatch:
     """Rows (bucket, one binary column per array) that hold the arrays' items by bucket.
 

@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyboard.llm.components import components
-from tallyboard.llm.dealing import dealt, gathered
+from tallyboard.llm.dealing import bucket_count, dealt, gathered
 from tallyboard.llm.staging import staged
 from tallyboard.llm.words import mix, ragged_take, slices, split_words, window_hashes, word_hashes
 
 #: Documents that one task compares with each other.
 REGION = 1000
+#: Shingles whose blocks share a bucket.
+BUCKET_SHINGLES = 4_000_000
 PIVOTS = 8
 
 
@@ -338,7 +340,6 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     set_id of the text that component_id stands for.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in slices(b, "text")):
@@ -367,6 +368,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
             yield found.filter(pa.array(set_ids(sets, edges).view(np.int64) == part["set_id"].to_numpy()))
 
     measured = staged(rows.mapInArrow(measure, "doc_id long, n_shingles long, set_id long, bits binary"), "sets")
+    total = measured.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).head()[0]
+    buckets = bucket_count(docs.sparkSession, total, BUCKET_SHINGLES)
     signed = rows.select("text").mapInArrow(sign, "bucket int, sign binary, who binary")
     most = REGION
     meetings = signed.groupBy("bucket").applyInArrow(

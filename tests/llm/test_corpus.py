@@ -152,6 +152,24 @@ def test_passages_whose_hashes_agree_in_half_their_bits_are_no_repeats(spark):
     assert _pairs(repeats.remove_repeats(docs), "doc_id", "n_removed") == [(1, 0), (2, 0)]
 
 
+def test_a_line_of_every_document_meets_in_no_single_task(spark, monkeypatch):
+    line = " ".join(f"licence{i}" for i in range(20))
+    texts = [f"{' '.join(f'own{i}x{k}' for k in range(15))} {line}" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    meet = repeats._meet
+
+    def checked(table):
+        runs = np.frombuffer(b"".join(table["run"].to_pylist()), np.uint64)
+        most = np.unique(runs, return_counts=True)[1].max(initial=0)
+        assert most < 100, "all copies of a run are in one group"
+        return meet(table)
+
+    monkeypatch.setattr(repeats, "_meet", checked)
+    monkeypatch.setattr(repeats, "FREQUENT", 100)
+    found = _pairs(repeats.remove_repeats(docs), "doc_id", "n_removed")
+    assert sorted(found) == [(i, 20 if i else 0) for i in range(3000)]
+
+
 def _groups(rows, percent, size):
     """(doc_id, size of its set, least doc_id of its group), from all pairs."""
     sets = []

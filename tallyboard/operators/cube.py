@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import month_key, trunc_month
@@ -17,26 +17,36 @@ def sales_cells(headers: DataFrame, details: DataFrame, products: DataFrame, cat
 
     An order has one month and one country but can span categories.  So its orders add up over
     the first two only, and it is counted once for each of its categories and once for itself.
+
+    Lines and headers meet sorted by order, and an order is counted at its first line.  So a task
+    keeps no table of its orders in memory, only its sorts, which can go to disk.
     """
-    h = headers.select("order_id", month_key(trunc_month(F.col("order_date"))).alias("month"), "ship_country")
+    month = month_key(trunc_month(F.col("order_date"))).alias("month")
+    by_order = Window.partitionBy("order_id").orderBy("month", "ship_country")
+    h = headers.select("order_id", month, "ship_country").withColumn("first_copy", _first_of_equals(by_order))
+    by_key = Window.partitionBy("order_key").orderBy("category_name")
     lines = (
         parsed_lines(details)
         .join(products.select(F.col("product_id").alias("product_key"), "category_id"), "product_key", "left")
         .join(categories.select("category_id", "category_name"), "category_id", "left")
-        .join(h, F.col("order_key") == F.col("order_id"))
-    )
-    # the join dealt the lines by order, so these two steps need no shuffle
-    order = ["order_id", "month", "ship_country"]
-    parts = lines.groupBy(*order, "category_name").agg(F.sum("revenue").cast(_SUM).alias("revenue"))
-    orders = parts.groupBy(*order).agg(
-        F.collect_list(F.struct(F.lit(True).alias("by_category"), "category_name", "revenue")).alias("parts"),
-        F.sum("revenue").cast(_SUM).alias("revenue"),
+        .select("order_key", "category_name", "revenue")
+        .withColumn("first_in_order", F.row_number().over(by_key) == 1)
+        .withColumn("first_in_category", _first_of_equals(by_key))
     )
-    whole = F.struct(F.lit(False).alias("by_category"), F.lit(None).cast("string").alias("category_name"), "revenue")
-    counted = orders.select("month", "ship_country", F.inline(F.concat("parts", F.array(whole))))
-    return counted.groupBy("by_category", "month", "ship_country", "category_name").agg(
-        F.sum("revenue").cast(_SUM).alias("revenue"), F.count(F.lit(1)).alias("orders")
+    by_category = F.grouping("category_name") == 0
+    first = F.when(by_category, F.count_if(F.col("first_copy") & F.col("first_in_category"))).otherwise(
+        F.count_if(F.col("first_copy") & F.col("first_in_order"))
     )
+    cell = ["month", "ship_country", "category_name"]
+    cells = lines.join(h, F.col("order_key") == F.col("order_id")).groupingSets([cell, cell[:2]], *cell)
+    return cells.agg(
+        by_category.alias("by_category"), F.sum("revenue").cast(_SUM).alias("revenue"), first.alias("orders")
+    ).select("by_category", *cell, "revenue", "orders")
+
+
+def _first_of_equals(window: WindowSpec) -> Column:
+    """Whether a row is the first of those that the window's order holds equal."""
+    return F.row_number().over(window) == F.rank().over(window)
 
 
 def sales_cube(cells: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The sales cube: hand-made lines with orders that span categories, and its totals."""
 
+import datetime as dt
 import itertools
 
 from helpers import categories, details, headers, products, sales_fixture
@@ -58,3 +59,25 @@ def test_lines_are_dealt_by_order_once(spark, data_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # lines and headers to their join, and the cells to their sums
     assert plan.count("Exchange hashpartitioning") == 3 and "Python" not in plan
+
+
+def test_orders_are_counted_without_a_table_of_orders_in_memory(spark):
+    plan = cube.sales_cells(*sales_fixture(spark))._jdf.queryExecution().executedPlan().toString()
+    # only the cells are gathered, by the tasks and then over all; orders and lines are sorted
+    assert plan.count("Aggregate(keys=") == 2 and "collect_" not in plan
+    assert not any("order_" in line.split("functions=")[0] for line in plan.splitlines() if "Aggregate(keys=" in line)
+
+
+def test_repeated_headers_repeat_revenue_but_not_orders(spark):
+    day = dt.datetime(2024, 3, 5)
+    h = headers(spark, [(1, day, "DE"), (1, day, "DE"), (1, day, None), (2, day, "DE")])
+    d = details(spark, [("1", "10", 5, 1, 0), ("1", "10", 5, 1, 0), ("01", "99", 1, 1, 0), ("2", "10", 3, 1, 0)])
+    cells = cube.sales_cells(h, d, products(spark, [(10, 1)]), categories(spark, [(1, "Dairy")])).collect()
+    assert {(r.by_category, r.ship_country, r.category_name): (float(r.revenue), r.orders) for r in cells} == {
+        (True, "DE", "Dairy"): (23, 2),
+        (True, "DE", None): (2, 1),
+        (True, None, "Dairy"): (10, 1),
+        (True, None, None): (1, 1),
+        (False, "DE", None): (25, 2),
+        (False, None, None): (11, 1),
+    }
